@@ -1,0 +1,24 @@
+import os
+
+import pytest
+
+from callscope.operators import scorecards
+from callscope.sources.tables import Tables
+from tests.oracle import assert_same, duck
+
+SQL_DIR = os.path.join(os.path.dirname(scorecards.__file__))
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+def _sql(name):
+    with open(os.path.join(SQL_DIR, name + ".sql")) as f:
+        return f.read()
+
+
+def test_daily_scorecard_matches_sql(spark, sf001, con):
+    df = scorecards.agent_daily_scorecard(Tables(spark, sf001).coach_analyses)
+    assert_same(df, con, _sql("agent_daily_scorecard"))
