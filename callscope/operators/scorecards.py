@@ -285,7 +285,7 @@ def org_rollup(analyses: DataFrame, metadata_latest: DataFrame, latest_only: boo
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("calls"),
             F.avg("overall").alias("avg_overall"),
-            F.grouping_id("team", "site", "business_line").alias("_gid"),
+            F.grouping_id().alias("_gid"),
         )
     )
     level = (

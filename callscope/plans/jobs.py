@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import analyses as an
+from callscope.operators import enrich as en
+from callscope.operators import intake as ik
 from callscope.operators import scorecards as sc
+from callscope.operators import telemetry as tm
 from callscope.sources.tables import Tables
 
 
@@ -84,3 +87,166 @@ def duplicate_analyses(spark: SparkSession, root: str) -> DataFrame:
 
 def coach_output_check(spark: SparkSession, root: str) -> DataFrame:
     return an.coach_output_check(_t(spark, root).coach_analyses)
+
+
+# --- telemetry ---------------------------------------------------------------------
+
+
+def component_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return tm.component_metrics(_t(spark, root).component_logs)
+
+
+def approx_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return tm.approx_latency_percentiles(_t(spark, root).component_logs)
+
+
+def cost_summary(spark: SparkSession, root: str) -> DataFrame:
+    return tm.cost_summary(_t(spark, root).component_logs)
+
+
+def price_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return tm.price_lookup(_t(spark, root).component_logs).select("request_id", "logged_at", "model", "cost", "default_price")
+
+
+def cost_per_call(spark: SparkSession, root: str) -> DataFrame:
+    return tm.cost_per_call(_t(spark, root).component_logs)
+
+
+def error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return tm.error_breakdown(_t(spark, root).component_logs)
+
+
+def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return tm.latency_histogram(_t(spark, root).component_logs)
+
+
+def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return tm.sustained_alerts(_t(spark, root).component_logs)
+
+
+def span_share(spark: SparkSession, root: str) -> DataFrame:
+    return tm.span_share(_t(spark, root).component_logs)
+
+
+def trace_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return tm.trace_sessions(_t(spark, root).component_logs)
+
+
+def recent_errors(spark: SparkSession, root: str) -> DataFrame:
+    return tm.recent_errors(_t(spark, root).component_logs)
+
+
+def retry_dead_letter(spark: SparkSession, root: str) -> DataFrame:
+    return tm.retry_dead_letter(_t(spark, root).component_logs)
+
+
+def throughput_staleness(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    latest = an.latest_analyses(t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at"])
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "ended_at"])
+    return tm.throughput_staleness(latest, meta)
+
+
+# --- landing and intake ------------------------------------------------------------
+
+
+def validate_transcriptions(spark: SparkSession, root: str) -> DataFrame:
+    return ik.validate_transcriptions(_t(spark, root).call_transcripts)
+
+
+def validate_call_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return ik.validate_call_metadata(_t(spark, root).call_metadata)
+
+
+def validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ik.validation_summary(ik.validate_transcriptions(t.call_transcripts), ik.validate_call_metadata(t.call_metadata))
+
+
+def pair_call_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ik.pair_call_files(t.call_transcripts, t.call_metadata)
+
+
+def call_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ik.call_intake(t.call_transcripts, t.call_metadata)
+
+
+def drop_short_calls(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ik.drop_short_calls(t.call_metadata, t.call_transcripts)
+
+
+def export_entries(spark: SparkSession, root: str) -> DataFrame:
+    return ik.export_entries(_t(spark, root).call_transcripts)
+
+
+def list_calls(spark: SparkSession, root: str) -> DataFrame:
+    return ik.list_calls(_t(spark, root).file_landings)
+
+
+def register_landings(spark: SparkSession, root: str) -> DataFrame:
+    return ik.register_landings(_t(spark, root).file_landings)
+
+
+def deletion_resolve(spark: SparkSession, root: str) -> DataFrame:
+    meta = _t(spark, root).call_metadata
+    return ik.deletion_resolve(meta, ik.smallest_customers(meta, 20))
+
+
+# --- enrichment --------------------------------------------------------------------
+
+
+def _hits(t: Tables) -> DataFrame:
+    return en.phrase_match(en.transcript_turns(t.call_transcripts), t.phrase_rules)
+
+
+def _phrase_calls(t: Tables) -> DataFrame:
+    return ik.valid_transcripts(t.call_transcripts, ["file_uri"]).select("conversation_id")
+
+
+def phrase_match(spark: SparkSession, root: str) -> DataFrame:
+    return _hits(_t(spark, root)).select(
+        "conversation_id", "rule_id", "matcher_id", "category", "phrase", "turn_index", "speaker", "snippet"
+    )
+
+
+def phrase_match_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return en.phrase_match_rollup(_hits(_t(spark, root)))
+
+
+def ci_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return en.ci_flags(_phrase_calls(t), _hits(t))
+
+
+def disclosure_compliance(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return en.disclosure_compliance(_phrase_calls(t), _hits(t), en.required_disclosures(t.phrase_rules))
+
+
+def sentiment_journey(spark: SparkSession, root: str) -> DataFrame:
+    return en.sentiment_journey(_t(spark, root).call_insights)
+
+
+def negative_customer_turns(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return en.negative_customer_turns(t.call_insights, en.transcript_turns(t.call_transcripts))
+
+
+def enrich_calls(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    return en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+
+
+def expected_flags_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "labels"])
+    return en.expected_flags_check(meta, en.ci_flags(_phrase_calls(t), _hits(t)))
+
+
+def org_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sc.org_rollup(t.coach_analyses, ik.metadata_latest(t.call_metadata, ["file_uri", "site"]))
