@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import analyses as an
 from callscope.operators import enrich as en
+from callscope.operators import evals as ev
 from callscope.operators import intake as ik
+from callscope.operators import kb
+from callscope.operators import privacy as pv
+from callscope.operators import retrieval as rt
 from callscope.operators import scorecards as sc
 from callscope.operators import telemetry as tm
 from callscope.sources.tables import Tables
@@ -250,3 +254,158 @@ def expected_flags_check(spark: SparkSession, root: str) -> DataFrame:
 def org_rollup(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sc.org_rollup(t.coach_analyses, ik.metadata_latest(t.call_metadata, ["file_uri", "site"]))
+
+
+# --- knowledge base and retrieval --------------------------------------------------
+
+
+def _docs(t: Tables) -> DataFrame:
+    return kb.scan_documents(t.kb_files)
+
+
+def kb_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return kb.kb_ingest(_t(spark, root).kb_files)
+
+
+def validate_kb_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return kb.validate_kb_metadata(_t(spark, root).kb_files)
+
+
+def detect_doc_changes(spark: SparkSession, root: str) -> DataFrame:
+    return kb.detect_doc_changes(_t(spark, root).kb_files)
+
+
+def active_docs(spark: SparkSession, root: str) -> DataFrame:
+    return kb.active_docs(_docs(_t(spark, root))).select("doc_id", "version", "uuid", "doc_type", "title")
+
+
+def doc_history(spark: SparkSession, root: str) -> DataFrame:
+    return kb.doc_history(_docs(_t(spark, root)))
+
+
+def kb_expired_gap(spark: SparkSession, root: str) -> DataFrame:
+    return kb.kb_expired_gap(_docs(_t(spark, root)), "2025-12-31")
+
+
+def policy_as_of(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    calls = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "started_at", "ended_at"])
+    return kb.policy_as_of(calls, _docs(t))
+
+
+def knn_top_k(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rt.knn_top_k(t.retrieval_log, kb.active_docs(_docs(t)), k=5, min_score=0.3)
+
+
+def context_pack(spark: SparkSession, root: str) -> DataFrame:
+    return rt.context_pack(_t(spark, root).retrieval_log)
+
+
+def stale_docs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rt.stale_docs(t.retrieval_log, kb.active_docs(_docs(t)))
+
+
+def doc_retrieval_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return rt.doc_retrieval_frequency(_t(spark, root).retrieval_log)
+
+
+def kb_health(spark: SparkSession, root: str) -> DataFrame:
+    return rt.kb_health(_t(spark, root).retrieval_log)
+
+
+def citation_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rt.citation_check(t.coach_analyses, _docs(t))
+
+
+def _outdated(t: Tables) -> DataFrame:
+    latest = an.latest_analyses(t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at", "rag_docs_used"])
+    return rt.analyses_outdated_doc(latest, kb.active_docs(_docs(t)))
+
+
+def analyses_outdated_doc(spark: SparkSession, root: str) -> DataFrame:
+    return _outdated(_t(spark, root))
+
+
+def analyses_using_doc(spark: SparkSession, root: str) -> DataFrame:
+    return rt.analyses_using_doc(_t(spark, root).coach_analyses, "POL-001")
+
+
+def reanalysis_selective(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    latest = an.latest_analyses(t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at", "compliance_score"])
+    return rt.reanalysis_selective(latest, _outdated(t), "2025-12-01T00:00:00Z")
+
+
+def evidence_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rt.evidence_check(t.coach_analyses, ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"]))
+
+
+# --- privacy and guardrails --------------------------------------------------------
+
+
+def pii_detect(spark: SparkSession, root: str) -> DataFrame:
+    return pv.pii_findings(en.transcript_turns(_t(spark, root).call_transcripts))
+
+
+def pii_redact(spark: SparkSession, root: str) -> DataFrame:
+    return pv.pii_redact(en.transcript_turns(_t(spark, root).call_transcripts))
+
+
+def guardrails(spark: SparkSession, root: str) -> DataFrame:
+    return pv.guardrails(_t(spark, root).eval_outputs)
+
+
+def output_check(spark: SparkSession, root: str) -> DataFrame:
+    return pv.output_check(_t(spark, root).eval_outputs)
+
+
+def request_policy(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return pv.request_policy(t.eval_outputs, t.golden_cases)
+
+
+# --- evaluation --------------------------------------------------------------------
+
+
+def eval_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ev.eval_run(t.eval_outputs, t.golden_cases).select("output_id", "case_id", "status", "score")
+
+
+def eval_semantic(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ev.eval_semantic(t.eval_outputs, t.golden_cases)
+
+
+def eval_rules(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ev.eval_rules(t.eval_outputs, t.golden_cases)
+
+
+def eval_suite_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ev.eval_suite_summary(ev.eval_run(t.eval_outputs, t.golden_cases))
+
+
+def latency_sla(spark: SparkSession, root: str) -> DataFrame:
+    return ev.latency_sla(_t(spark, root).eval_outputs)
+
+
+def calibration_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    latest = an.latest_analyses(t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at", *sc.SCORE_COLUMNS, "issue_types"])
+    return ev.calibration_report(latest, t.expert_reviews)
+
+
+def flag_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    produced = en.ci_flags(_phrase_calls(t), _hits(t))
+    return ev.flag_error_rates(produced, t.expert_reviews, en.FLAG_NAMES)
+
+
+def feedback_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ev.feedback_summary(_t(spark, root).expert_reviews)
