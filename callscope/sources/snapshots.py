@@ -1,0 +1,88 @@
+"""Versioned Parquet tables with merge (upsert) by key.
+
+Plain Parquet has no row-level MERGE, so a table is a folder of immutable
+versions ``v=00000001``, ``v=00000002``, ...; a version counts once Spark's
+job commit has written its ``_SUCCESS`` marker. A merge reads the current
+version and writes the next, so no job ever reads and overwrites the same
+files, and a failed write leaves the current version untouched. Written
+versions also cut query lineage for iterative and streaming jobs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    """A keyed table stored as successive Parquet versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def versions(self) -> list[int]:
+        fs, p, jvm = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current_version(self) -> int:
+        v = self.versions()
+        return v[-1] if v else 0
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/v={v:08d}"
+
+    def read(self) -> DataFrame:
+        v = self.current_version()
+        if v == 0:
+            if self.schema is None:
+                raise FileNotFoundError(self.path)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(self._version_path(v))
+
+    def exists(self) -> bool:
+        return self.current_version() > 0
+
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        v = self.current_version() + 1
+        df.write.mode("errorifexists").parquet(self._version_path(v))
+        return v
+
+    def merge(self, source: DataFrame, keys: list[str], delete_keys: DataFrame | None = None) -> int:
+        """Upsert ``source`` by ``keys``: matching rows are replaced, others inserted.
+
+        ``delete_keys`` (optional) names keys whose current rows are removed
+        without replacement.
+        """
+        if not self.exists():
+            return self.write(source)
+        cur = self.read()
+        keep = cur.join(source.select(*keys).distinct(), keys, "left_anti")
+        if delete_keys is not None:
+            keep = keep.join(delete_keys.select(*keys).distinct(), keys, "left_anti")
+        return self.write(keep.unionByName(source.select(*cur.columns), allowMissingColumns=False))
+
+
+def merge_with_created(table: SnapshotTable, source: DataFrame, keys: list[str], created_col: str, now_col) -> int:
+    """Merge keeping ``created_col`` of rows that already exist (new rows get ``now_col``)."""
+    if table.exists():
+        cur = table.read().select(*keys, F.col(created_col).alias("_created_old"))
+        src = source.join(cur, keys, "left").withColumn(created_col, F.coalesce(F.col("_created_old"), now_col)).drop("_created_old")
+    else:
+        src = source.withColumn(created_col, now_col)
+    return table.merge(src, keys)

@@ -26,12 +26,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read Parquet files landing under ``path`` as a stream with the declared schema of ``name``."""
+    """Read Parquet files landing at ``path`` as a stream with the declared schema of ``name``.
+
+    ``path`` is a folder that files land in, or a single file (then its
+    folder is watched for files of that name only).
+    """
     reader = spark.readStream.schema(schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, base = os.path.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", base).parquet(folder)
 
 
 class Tables:
