@@ -9,8 +9,12 @@ table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import analyses as an
+from callscope.operators import chunks as ch
+from callscope.operators import drivers as dr
+from callscope.operators import coaching as co
 from callscope.operators import enrich as en
 from callscope.operators import evals as ev
 from callscope.operators import intake as ik
@@ -409,3 +413,59 @@ def flag_error_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def feedback_summary(spark: SparkSession, root: str) -> DataFrame:
     return ev.feedback_summary(_t(spark, root).expert_reviews)
+
+
+# --- coaching ----------------------------------------------------------------------
+
+
+def _scoring_facts(t: Tables) -> DataFrame:
+    calls = _phrase_calls(t)
+    hits = _hits(t)
+    disc = en.disclosure_compliance(calls, hits, en.required_disclosures(t.phrase_rules))
+    journey = en.sentiment_journey(t.call_insights).select("conversation_id", "start_score", "end_score")
+    res = en.latest_insights(t.call_insights, ["ci_summary_resolution"]).select(
+        "conversation_id", F.col("ci_summary_resolution").alias("resolution")
+    )
+    turns = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"]).select("conversation_id", F.size("turns").alias("turn_count"))
+    return disc.join(journey, "conversation_id", "left").join(res, "conversation_id", "left").join(turns, "conversation_id", "left")
+
+
+def rule_scores(spark: SparkSession, root: str) -> DataFrame:
+    return co.rule_scores(_scoring_facts(_t(spark, root)))
+
+
+def _topics(t: Tables) -> DataFrame:
+    calls = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
+    insights = en.latest_insights(t.call_insights, ["entities"])
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "call_outcome"])
+    rules = t.phrase_rules.select("rule_id", "display_name")
+    matcher_hits = _hits(t).filter(~F.col("negated")).join(rules, "rule_id")
+    return co.topics_for_call(calls, insights, meta, matcher_hits)
+
+
+def topics_for_call(spark: SparkSession, root: str) -> DataFrame:
+    return _topics(_t(spark, root))
+
+
+def coach_calls(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    enriched = en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    transcripts = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
+    active = kb.active_docs(_docs(t))
+    return co.coach_calls(enriched, t.coach_analyses, transcripts, _scoring_facts(t), _topics(t), active)
+
+
+def chunk_by_heading(spark: SparkSession, root: str) -> DataFrame:
+    return ch.chunk_by_heading(kb.active_docs(_docs(_t(spark, root))))
+
+
+def chunk_recursive(spark: SparkSession, root: str) -> DataFrame:
+    return ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))
+
+
+def topic_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    texts = dr.call_text(ik.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"]))
+    per_call, weekly, labels = dr.topic_model(texts)
+    return per_call.join(labels.withColumnRenamed("topic", "primary_topic").withColumnRenamed("label", "primary_label"), "primary_topic", "left")
