@@ -41,9 +41,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else round(float(v), 6)
+        return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, np.bool_):
@@ -74,13 +74,33 @@ def duck_rows(con, sql, cols):
     return [tuple(_norm(r[i]) for i in idx) for r in rows]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql, key=None):
+    """Same multiset of rows; floats equal up to a relative 1e-9."""
     cols, got = spark_rows(df)
     want = duck_rows(con, sql, cols)
-    k = sorted(repr(r) for r in got)
-    w = sorted(repr(r) for r in want)
-    if k != w:
-        gs, ws = set(k), set(w)
+    k = sorted(got, key=lambda r: repr(_coarse(r)))
+    w = sorted(want, key=lambda r: repr(_coarse(r)))
+    if len(k) != len(w) or not all(_close(a, b) for a, b in zip(k, w)):
+        gs = {repr(_coarse(r)) for r in got}
+        ws = {repr(_coarse(r)) for r in want}
         only_g = sorted(gs - ws)[:5]
         only_w = sorted(ws - gs)[:5]
         raise AssertionError(
