@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.scores import SCORE_COLUMNS, breach_count, month_start, trend, week_start
 from callscope.operators.analyses import latest_analyses, scored
+from callscope.session import reuse
 
 _BASE_COLUMNS = [
     "analysis_id",
@@ -38,8 +39,15 @@ _BASE_COLUMNS = [
 ]
 
 
+_SCORING = ["analysis_id", "conversation_id", "agent_id", "analyzed_at", *SCORE_COLUMNS]
+
+
 def call_scores(analyses: DataFrame, latest_only: bool = True, columns: list[str] | None = None) -> DataFrame:
-    """One row per call (or per run): cleaned scores, overall, day, week_start, month."""
+    """One row per call (or per run): cleaned scores, overall, day, week_start, month.
+
+    Only ``columns`` are read and carried through the shuffle that picks
+    each call's current run.
+    """
     cols = [c for c in (columns or _BASE_COLUMNS) if c in analyses.columns]
     base = latest_analyses(analyses, cols) if latest_only else analyses.select(*cols)
     s = scored(base)
@@ -67,7 +75,7 @@ def _worst(col_id: str = "conversation_id") -> F.Column:
 
 def agent_daily_averages(analyses: DataFrame, latest_only: bool = True) -> DataFrame:
     """Per (agent_id, day): call count and the mean of each of the six scores."""
-    calls = call_scores(analyses, latest_only).filter(F.col("agent_id").isNotNull())
+    calls = call_scores(analyses, latest_only, [*_SCORING, "business_line"]).filter(F.col("agent_id").isNotNull())
     aggs = [F.count(F.lit(1)).alias("call_count")]
     aggs += [F.avg(c).alias("avg_" + c.replace("_score", "")) for c in SCORE_COLUMNS]
     aggs.append(F.max_by("business_line", F.struct("analyzed_at", "analysis_id")).alias("business_line"))
@@ -88,8 +96,9 @@ def agent_daily_scorecard(analyses: DataFrame, latest_only: bool = True, trend_t
     breach_count, prev_avg_overall (calendar day before), delta, trend,
     top_issues (k by count desc, name asc), best_call and worst_call.
     """
-    calls = call_scores(analyses, latest_only).filter(F.col("agent_id").isNotNull())
-    calls = calls.withColumn("_breaches", breach_count("issue_types"))
+    cols = [*_SCORING, "issue_types", "resolution_achieved"]
+    calls = call_scores(analyses, latest_only, cols).filter(F.col("agent_id").isNotNull())
+    calls = reuse(calls.withColumn("_breaches", breach_count("issue_types")))
     keys = ["agent_id", "day"]
     base = calls.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("call_count"),
@@ -144,8 +153,9 @@ def _k_ids(calls: DataFrame, keys: list[str], k: int, best: bool, out: str) -> D
 
 def agent_weekly_scorecard(analyses: DataFrame, latest_only: bool = True, k: int = 2) -> DataFrame:
     """Weekly scorecard per (agent_id, Monday week_start) with daily breakdown and k best/worst calls."""
-    calls = call_scores(analyses, latest_only).filter(F.col("agent_id").isNotNull())
-    calls = calls.withColumn("_breaches", breach_count("issue_types"))
+    cols = [*_SCORING, "issue_types", "resolution_achieved"]
+    calls = call_scores(analyses, latest_only, cols).filter(F.col("agent_id").isNotNull())
+    calls = reuse(calls.withColumn("_breaches", breach_count("issue_types")))
     keys = ["agent_id", "week_start"]
     base = calls.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_calls"),
@@ -227,7 +237,9 @@ def top_strengths(analyses: DataFrame, latest_only: bool = True, k: int = 5) ->
 
 def best_worst_calls(analyses: DataFrame, latest_only: bool = True) -> DataFrame:
     """Per (agent_id, day): the best and the worst call as example records."""
-    calls = call_scores(analyses, latest_only).filter(F.col("overall").isNotNull())
+    calls = call_scores(analyses, latest_only, [*_SCORING, "situation_summary", "call_type", "key_moment"]).filter(
+        F.col("overall").isNotNull()
+    )
 
     def nonblank(c):
         return F.when(F.trim(F.col(c)) != "", F.col(c))
@@ -260,7 +272,7 @@ def best_worst_calls(analyses: DataFrame, latest_only: bool = True) -> DataFrame
 
 def agent_month_trend(analyses: DataFrame, latest_only: bool = True) -> DataFrame:
     """Monthly calls and average overall per agent, with the previous calendar month's average."""
-    calls = call_scores(analyses, latest_only)
+    calls = call_scores(analyses, latest_only, _SCORING)
     base = calls.groupBy("agent_id", "month").agg(F.count(F.lit(1)).cast("bigint").alias("calls"), F.avg("overall").alias("avg_overall"))
     prev = base.select("agent_id", F.add_months("month", 1).alias("month"), F.col("avg_overall").alias("prev_avg_overall"))
     return base.join(prev, ["agent_id", "month"], "left").select("agent_id", "month", "calls", "avg_overall", "prev_avg_overall")
@@ -273,7 +285,9 @@ def org_rollup(analyses: DataFrame, metadata_latest: DataFrame, latest_only: boo
     All four levels come out of one ``GROUPING SETS`` aggregation (one
     shuffle); a null grouping value stays its own group.
     """
-    calls = call_scores(analyses, latest_only).join(metadata_latest.select("conversation_id", "site"), "conversation_id", "left")
+    calls = call_scores(analyses, latest_only, [*_SCORING, "team", "business_line"]).join(
+        metadata_latest.select("conversation_id", "site"), "conversation_id", "left"
+    )
     agg = (
         calls.groupingSets(
             [["day", "team"], ["day", "site"], ["day", "business_line"], ["day"]],
@@ -305,7 +319,7 @@ def org_rollup(analyses: DataFrame, metadata_latest: DataFrame, latest_only: boo
 
 def recurring_patterns(analyses: DataFrame, min_days: int = 3, latest_only: bool = True) -> DataFrame:
     """Issues present on at least ``min_days`` distinct days of an agent's week."""
-    calls = call_scores(analyses, latest_only, ["analysis_id", "conversation_id", "agent_id", "analyzed_at", "issue_types"])
+    calls = reuse(call_scores(analyses, latest_only, ["analysis_id", "conversation_id", "agent_id", "analyzed_at", "issue_types"]))
     active = calls.groupBy("agent_id", "week_start").agg(F.count_distinct("day").alias("active_days"))
     present = (
         calls.select("agent_id", "week_start", "day", F.explode("issue_types").alias("issue"))

@@ -86,3 +86,15 @@ def _counter():
 
 
 _COUNTER = _counter()
+
+
+def reuse(df):
+    """Materialise ``df`` once as a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one intermediate result (e.g. the current run of every call)
+    feeds several branches of a plan: the expensive shuffle runs once, the
+    branches read the written files, and lineage is cut so a lost executor
+    re-reads files instead of recomputing the shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
