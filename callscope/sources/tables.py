@@ -36,13 +36,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files landing at ``path`` as a stream with the declared schema of ``name``.
 
-    ``path`` is a folder that files land in, or a single file (then its
-    folder is watched for files of that name only).
+    ``path`` is a folder that files land in, a glob of such folders, or a
+    single file (then its folder is watched for files of that name only).
     """
     reader = spark.readStream.schema(schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_dir(spark, path):
         return reader.parquet(path)
     folder, base = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", base).parquet(folder)
