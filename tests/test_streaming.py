@@ -41,18 +41,21 @@ def test_daily_scorecard_stream_equals_batch(spark, sf001, tmp_path):
         assert (g[k][1] is None and w[k][1] is None) or abs(g[k][1] - w[k][1]) < 1e-9
 
 
-def test_pairing_stream_emits_each_conversation_once(spark, sf001, tmp_path):
-    t = Tables(spark, sf001)
-    land = str(tmp_path / "land")
-    _land(t.file_landings, land, 3)
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    sj.stream_pairing(read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1), sink, ckpt)
-    got = SnapshotTable(spark, sink, sj.PAIR_OUT).read()
-    assert got.count() == got.select("conversation_id").distinct().count()
-    # Brute force over the whole table.
-    rows = t.file_landings.filter(F.col("event_type") == "OBJECT_FINALIZE").collect()
+def _land_in_arrival_order(df, folder, parts):
+    """Write ``df`` as ``parts`` files of consecutive landed_at ranges, the order a bucket notifies them in."""
+    os.makedirs(folder, exist_ok=True)
+    lo, hi = df.agg(F.min("landed_at").cast("double"), F.max("landed_at").cast("double")).first()
+    width = (hi - lo) / parts + 1
+    b = df.withColumn("_b", F.floor((F.col("landed_at").cast("double") - F.lit(lo)) / F.lit(width)))
+    for i in range(parts):
+        b.filter(F.col("_b") == i).drop("_b").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+
+
+def _first_pairs(rows, max_gap_s=7 * 86400):
     first = {}
     for r in rows:
+        if r.event_type != "OBJECT_FINALIZE":
+            continue
         rest = r.object_uri.split("://", 1)[1] if "://" in r.object_uri else ""
         parts = rest.split("/")
         if len(parts) < 4 or parts[-1] not in ("transcription.json", "metadata.json"):
@@ -63,13 +66,61 @@ def test_pairing_stream_emits_each_conversation_once(spark, sf001, tmp_path):
     for (cid, f), ts in first.items():
         if f == "transcription.json" and (cid, "metadata.json") in first:
             m = first[(cid, "metadata.json")]
-            if abs((ts - m).total_seconds()) <= 7 * 86400:
+            if abs((ts - m).total_seconds()) <= max_gap_s:
                 want[cid] = max(ts, m)
-    g = {r.conversation_id: r.ready_at for r in got.collect()}
-    # Late, far-out-of-order landings may fall behind the watermark; all emitted rows must be right.
-    for cid, ready in g.items():
-        assert want.get(cid) == ready
-    assert len(g) >= 0.9 * len(want)
+    return want
+
+
+def test_pairing_stream_emits_each_conversation_once(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    land = str(tmp_path / "land")
+    _land_in_arrival_order(t.file_landings, land, 4)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    sj.stream_pairing(read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1), sink, ckpt)
+    got = SnapshotTable(spark, sink, sj.PAIR_OUT).read()
+    assert got.count() == got.select("conversation_id").distinct().count()
+    # Brute force over the whole table.
+    want = _first_pairs(t.file_landings.collect())
+    assert {r.conversation_id: r.ready_at for r in got.collect()} == want
+
+
+def test_pairing_stream_odd_landings(spark, tmp_path):
+    """Out-of-order, repeated and too-far-apart landings over three micro-batches, then a restart."""
+    import datetime as dt
+
+    d = dt.datetime
+    schema = "landing_id bigint, object_uri string, event_type string, size_bytes bigint, landed_at timestamp"
+    batches = [
+        [
+            (1, "store://b/2025-10-01/a/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 10, 1, 10)),
+            (2, "store://b/2025-10-01/a/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 10, 1, 10)),
+            (3, "store://b/2025-10-01/c/transcription.json", "OBJECT_FINALIZE", 5, d(2025, 10, 1, 12)),
+            (4, "store://b/2025-10-01/e/transcription.json", "OBJECT_DELETE", None, d(2025, 10, 1, 13)),
+            (5, "store://b/2025-10-01/e/README.md", "OBJECT_FINALIZE", 5, d(2025, 10, 1, 13)),
+        ],
+        [
+            (6, "store://b/2025-10-01/a/transcription.json", "OBJECT_FINALIZE", 5, d(2025, 10, 2, 9)),
+            (7, "store://b/2025-10-01/a/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 9, 30, 23)),
+            (8, "store://b/2025-10-01/c/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 10, 9, 13)),
+            (9, "store://b/2025-10-01/e/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 10, 9, 14)),
+        ],
+        [
+            (10, "store://b/2025-10-01/a/transcription.json", "OBJECT_FINALIZE", 5, d(2025, 10, 9, 15)),
+            (11, "store://b/2025-10-01/e/transcription.json", "OBJECT_FINALIZE", 5, d(2025, 10, 9, 16)),
+            (12, "store://b/short/metadata.json", "OBJECT_FINALIZE", 5, d(2025, 10, 9, 16)),
+        ],
+    ]
+    land = str(tmp_path / "land")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(land, f"part{i}"))
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    stream = lambda: read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1)
+    sj.stream_pairing(stream(), sink, ckpt)
+    got = {r.conversation_id: r.ready_at for r in SnapshotTable(spark, sink, sj.PAIR_OUT).read().collect()}
+    # a: metadata first, then its earlier copy arrives late; c: 8 days apart, never paired; e: deleted then re-landed.
+    assert got == {"a": d(2025, 10, 2, 9), "e": d(2025, 10, 9, 16)}
+    sj.stream_pairing(stream(), sink, ckpt)
+    assert {r.conversation_id: r.ready_at for r in SnapshotTable(spark, sink, sj.PAIR_OUT).read().collect()} == got
 
 
 def test_restart_from_checkpoint_adds_no_rows(spark, sf001, tmp_path):
