@@ -17,6 +17,7 @@ from callscope.operators import drivers as dr
 from callscope.operators import coaching as co
 from callscope.operators import enrich as en
 from callscope.operators import evals as ev
+from callscope.operators import insights as ins
 from callscope.operators import intake as ik
 from callscope.operators import kb
 from callscope.operators import privacy as pv
@@ -469,3 +470,99 @@ def topic_model(spark: SparkSession, root: str) -> DataFrame:
     texts = dr.call_text(ik.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"]))
     per_call, weekly, labels = dr.topic_model(texts)
     return per_call.join(labels.withColumnRenamed("topic", "primary_topic").withColumnRenamed("label", "primary_label"), "primary_topic", "left")
+
+
+# --- agent insights ----------------------------------------------------------------
+
+
+def agent_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ins.agent_daily_trend(_t(spark, root).coach_analyses)
+
+
+def daily_score_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return ins.daily_score_breakdown(_t(spark, root).coach_analyses)
+
+
+def top_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return ins.top_evidence(_t(spark, root).coach_analyses)
+
+
+def period_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return ins.period_evidence(_t(spark, root).coach_analyses)
+
+
+def issue_counts_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return ins.issue_counts_by_category(_t(spark, root).coach_analyses)
+
+
+def agent_issue_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ins.agent_issue_totals(_t(spark, root).coach_analyses)
+
+
+def agents_with_data(spark: SparkSession, root: str) -> DataFrame:
+    return ins.agents_with_data(_t(spark, root).coach_analyses)
+
+
+def driver_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return ins.driver_distribution(_t(spark, root).coach_analyses)
+
+
+def breach_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ins.breach_rate(_t(spark, root).coach_analyses)
+
+
+def escalation_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    return ins.escalation_rate(en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)))
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return ins.score_distribution(_t(spark, root).coach_analyses)
+
+
+def score_retrieval_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ins.score_retrieval_correlation(t.coach_analyses, t.retrieval_log)
+
+
+def consistency_score(spark: SparkSession, root: str) -> DataFrame:
+    return ins.consistency_score(_t(spark, root).coach_analyses)
+
+
+def daily_score_variance(spark: SparkSession, root: str) -> DataFrame:
+    return ins.daily_score_variance(_t(spark, root).coach_analyses)
+
+
+def repeat_issues(spark: SparkSession, root: str) -> DataFrame:
+    return ins.repeat_issues(_t(spark, root).coach_analyses)
+
+
+def best_worst_day(spark: SparkSession, root: str) -> DataFrame:
+    return ins.best_worst_day(sc.agent_daily_scorecard(_t(spark, root).coach_analyses))
+
+
+def radar_export(spark: SparkSession, root: str) -> DataFrame:
+    return ins.radar_export(ins.weekly_dimension_averages(_t(spark, root).coach_analyses))
+
+
+def analysis_compare(spark: SparkSession, root: str) -> DataFrame:
+    return ins.analysis_compare(_t(spark, root).coach_analyses)
+
+
+def ci_signal_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    return ins.ci_signal_correlation(en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)), t.coach_analyses)
+
+
+def deep_dive_triggers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    enriched = en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    return ins.deep_dive_triggers(t.coach_analyses, enriched, t.expert_reviews, t.component_logs)
+
+
+def quality_rates(spark: SparkSession, root: str) -> DataFrame:
+    a = _t(spark, root).coach_analyses
+    return ins.quality_rates(a, an.coach_output_check(a))
