@@ -21,6 +21,7 @@ from callscope.operators import insights as ins
 from callscope.operators import intake as ik
 from callscope.operators import kb
 from callscope.operators import privacy as pv
+from callscope.operators import registry as rg
 from callscope.operators import retrieval as rt
 from callscope.operators import scorecards as sc
 from callscope.operators import telemetry as tm
@@ -566,3 +567,50 @@ def deep_dive_triggers(spark: SparkSession, root: str) -> DataFrame:
 def quality_rates(spark: SparkSession, root: str) -> DataFrame:
     a = _t(spark, root).coach_analyses
     return ins.quality_rates(a, an.coach_output_check(a))
+
+
+# --- conversation registry -----------------------------------------------------------
+
+
+def _registry(t: Tables) -> DataFrame:
+    return rg.registry_state(t.file_landings, t.call_insights, t.coach_analyses)
+
+
+def registry_state(spark: SparkSession, root: str) -> DataFrame:
+    return _registry(_t(spark, root))
+
+
+def registry_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return rg.registry_status_counts(_registry(_t(spark, root)))
+
+
+def stream_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return rg.stream_backlog(_registry(_t(spark, root)))
+
+
+def pending_ingestion(spark: SparkSession, root: str) -> DataFrame:
+    return rg.pending_ingestion(_registry(_t(spark, root)))
+
+
+def pending_coaching(spark: SparkSession, root: str) -> DataFrame:
+    return rg.pending_coaching(_registry(_t(spark, root)))
+
+
+def reanalysis_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return rg.reanalysis_candidates(_registry(_t(spark, root)))
+
+
+def pending_with_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    return rg.pending_with_enrichment(_registry(t), en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)))
+
+
+def analysis_via_pointer(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rg.analysis_via_pointer(_registry(t), t.coach_analyses)
+
+
+def validate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rg.validate_pairs(t.call_transcripts, t.call_metadata)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.operators.registry import status_rank
 from callscope.sources.snapshots import SnapshotTable
 
 
@@ -51,15 +52,9 @@ def publish_weekly_scorecard(spark: SparkSession, weekly: DataFrame, path: str)
     return merge_keep_generated(SnapshotTable(spark, path), weekly, ["agent_id", "week_start"], "week_start")
 
 
-# Registry status order; a merge never moves a row to an earlier status (FAILED is terminal until retried).
-STATUS_ORDER = ["NEW", "SANITIZED", "INGESTED", "ENRICHED", "COACHED", "FAILED"]
-
-
 def _status_rank(c: Column) -> Column:
-    expr = F.lit(-1)
-    for i, s in enumerate(STATUS_ORDER):
-        expr = F.when(c == s, F.lit(i)).otherwise(expr)
-    return expr
+    """Position in the registry status order; a merge never moves a row to an earlier status."""
+    return status_rank(c)
 
 
 def publish_registry(spark: SparkSession, rows: DataFrame, path: str) -> int:
