@@ -25,6 +25,7 @@ from callscope.operators import registry as rg
 from callscope.operators import retrieval as rt
 from callscope.operators import scorecards as sc
 from callscope.operators import telemetry as tm
+from callscope.operators import usage as us
 from callscope.sources.tables import Tables
 
 
@@ -614,3 +615,35 @@ def analysis_via_pointer(spark: SparkSession, root: str) -> DataFrame:
 def validate_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rg.validate_pairs(t.call_transcripts, t.call_metadata)
+
+
+# --- usage, health and cost ---------------------------------------------------------
+
+
+def request_counters(spark: SparkSession, root: str) -> DataFrame:
+    return us.request_counters(_t(spark, root).component_logs)
+
+
+def component_health(spark: SparkSession, root: str) -> DataFrame:
+    return us.component_health(tm.component_metrics(_t(spark, root).component_logs))
+
+
+def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return us.batch_summary(t.component_logs, t.coach_analyses)
+
+
+def monthly_compliance_report(spark: SparkSession, root: str) -> DataFrame:
+    pii = "|".join(f"(?:{p})" for _, p, _ in pv.OUTPUT_PII)
+    return us.monthly_compliance_report(_t(spark, root).eval_outputs, pii)
+
+
+def analysis_minutes_cost(spark: SparkSession, root: str) -> DataFrame:
+    meta = ik.metadata_latest(_t(spark, root).call_metadata, ["file_uri", "duration_sec", "started_at", "ended_at"])
+    span = F.floor((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1000000).cast("bigint")
+    calls = meta.select("started_at", F.coalesce(F.when(F.col("duration_sec") >= 0, F.col("duration_sec")), span, F.lit(0)).alias("duration_sec"))
+    return us.analysis_minutes_cost(calls)
+
+
+def kb_embedding_cost(spark: SparkSession, root: str) -> DataFrame:
+    return us.kb_embedding_cost(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root)))), "embed_text")
