@@ -647,3 +647,19 @@ def analysis_minutes_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def kb_embedding_cost(spark: SparkSession, root: str) -> DataFrame:
     return us.kb_embedding_cost(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root)))), "embed_text")
+
+
+def pii_mask(spark: SparkSession, root: str) -> DataFrame:
+    return pv.pii_mask(_t(spark, root).golden_cases, "prompt", ["case_id"])
+
+
+def response_policy(spark: SparkSession, root: str) -> DataFrame:
+    return pv.response_policy(_t(spark, root).eval_outputs, "output", ["output_id"])
+
+
+def pii_audit(spark: SparkSession, root: str) -> DataFrame:
+    return pv.pii_audit(pv.pii_redact(en.transcript_turns(_t(spark, root).call_transcripts)))
+
+
+def masked_turns(spark: SparkSession, root: str) -> DataFrame:
+    return pv.pii_mask(en.transcript_turns(_t(spark, root).call_transcripts), "text", ["conversation_id", "turn_index"])
