@@ -15,6 +15,7 @@ from callscope.operators import analyses as an
 from callscope.operators import chunks as ch
 from callscope.operators import drivers as dr
 from callscope.operators import coaching as co
+from callscope.operators import corpus as cp
 from callscope.operators import enrich as en
 from callscope.operators import evals as ev
 from callscope.operators import insights as ins
@@ -663,3 +664,81 @@ def pii_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def masked_turns(spark: SparkSession, root: str) -> DataFrame:
     return pv.pii_mask(en.transcript_turns(_t(spark, root).call_transcripts), "text", ["conversation_id", "turn_index"])
+
+
+# --- knowledge-base corpus and retrieval composition -------------------------------------
+
+
+def _scan_docs(t: Tables, scan: int) -> DataFrame:
+    return kb.scan_documents(t.kb_files, scan)
+
+
+def _with_checksum(active: DataFrame, docs: DataFrame) -> DataFrame:
+    return active.join(docs.filter("valid").select("uuid", "checksum").dropDuplicates(["uuid"]), "uuid")
+
+
+def kb_stats(spark: SparkSession, root: str) -> DataFrame:
+    return cp.kb_stats(_docs(_t(spark, root)))
+
+
+def kb_docs_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return cp.kb_docs_by_type(kb.active_docs(_docs(_t(spark, root))))
+
+
+def doc_list(spark: SparkSession, root: str) -> DataFrame:
+    return cp.doc_list(_docs(_t(spark, root)))
+
+
+def ingest_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    first = kb.kb_ingest(t.kb_files, 1)
+    latest = kb.kb_ingest(t.kb_files)
+    return cp.ingest_run_stats(kb.ingest_actions(first, latest), kb.kb_quarantine(t.kb_files))
+
+
+def sync_active_docs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    first, latest = _scan_docs(t, 1), _docs(t)
+    corpus = _with_checksum(kb.active_docs(first), first)
+    return cp.sync_active_docs(corpus, _with_checksum(kb.active_docs(latest), latest))
+
+
+def retrieval_hits_enriched(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    docs = kb.parse_documents(kb.markdown_files(t.kb_files)).filter("valid").dropDuplicates(["uuid"])
+    return cp.enrich_hits(rt.retrieval_hits(t.retrieval_log), docs)
+
+
+def keyword_retrieve(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cp.keyword_retrieve(t.retrieval_log, kb.active_docs(_docs(t)))
+
+
+def hybrid_retrieve(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cp.hybrid_retrieve(t.retrieval_log, kb.active_docs(_docs(t)))
+
+
+def rerank(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    active = kb.active_docs(_docs(t))
+    return cp.rerank(cp.hybrid_retrieve(t.retrieval_log, active, k=10), active)
+
+
+def context_for_call(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cp.context_for_call(_topics(t), kb.active_docs(_docs(t)))
+
+
+def policy_fallback(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    ctx = cp.context_for_call(_topics(t), kb.active_docs(_docs(t)))
+    return cp.policy_fallback(_phrase_calls(t), ctx)
+
+
+def embed_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    return cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root)))))
+
+
+def embedding_batches(spark: SparkSession, root: str) -> DataFrame:
+    return cp.embedding_batches(cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))))
