@@ -18,6 +18,7 @@ from callscope.operators import coaching as co
 from callscope.operators import corpus as cp
 from callscope.operators import enrich as en
 from callscope.operators import evals as ev
+from callscope.operators import gates as gt
 from callscope.operators import insights as ins
 from callscope.operators import intake as ik
 from callscope.operators import kb
@@ -742,3 +743,38 @@ def embed_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_batches(spark: SparkSession, root: str) -> DataFrame:
     return cp.embedding_batches(cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))))
+
+
+# --- quality gates, ground truth and QA scorecards -------------------------------------
+
+
+def _latest_runs(t: Tables) -> DataFrame:
+    return an.latest_analyses(
+        t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at", *sc.SCORE_COLUMNS, "issue_types", "assessments", "citations"]
+    )
+
+
+def calibration_join(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return gt.calibration_join(_latest_runs(t), t.expert_reviews)
+
+
+def regression_gates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    produced = en.ci_flags(_phrase_calls(t), _hits(t))
+    m = gt.gate_measurements(
+        an.coach_output_check(t.coach_analyses),
+        rt.citation_check(t.coach_analyses, _docs(t)),
+        _latest_runs(t),
+        ev.flag_error_rates(produced, t.expert_reviews, en.FLAG_NAMES),
+    )
+    return gt.regression_gates(m)
+
+
+def ground_truth_eval(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return gt.ground_truth_eval(_latest_runs(t), gt.truth_from_reviews(t.expert_reviews))
+
+
+def qa_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return gt.qa_scorecard(_scoring_facts(_t(spark, root)))
