@@ -327,3 +327,58 @@ def expected_flags_check(metadata_latest: DataFrame, flags: DataFrame) -> DataFr
         unexpected.alias("unexpected"),
         ((F.size(missing) == 0) & (F.size(unexpected) == 0)).alias("match"),
     )
+
+
+# Labels every call carries, then labels added only when the metadata has a non-empty value.
+REQUIRED_LABELS = ["direction", "business_line", "queue", "agent_id"]
+OPTIONAL_LABELS = ["team", "site", "portfolio_id", "campaign_id", "call_outcome"]
+
+
+def labels_map(metadata: DataFrame) -> DataFrame:
+    """Per call: the string label map sent with a conversation (required keys always, optional ones when non-empty)."""
+    entries = [F.struct(F.lit(k).alias("k"), F.coalesce(F.col(k), F.lit("")).alias("v")) for k in REQUIRED_LABELS]
+    entries += [F.when(F.trim(F.col(k)) != "", F.struct(F.lit(k).alias("k"), F.col(k).alias("v"))) for k in OPTIONAL_LABELS]
+    return metadata.select("conversation_id", F.map_from_entries(F.array_compact(F.array(*entries))).alias("labels"))
+
+
+def summary_resolution(section: Column, text: Column) -> Column:
+    """Resolution Y/N of an analysis summary: the resolution section when present, else ``resolution: y|n`` in the text."""
+    low = F.lower(F.coalesce(text, F.lit("")))
+    from_text = (
+        F.when(low.contains("resolution: y") | low.contains("resolution\ny"), F.lit("Y"))
+        .when(low.contains("resolution: n") | low.contains("resolution\nn"), F.lit("N"))
+    )
+    return F.when(section.isNotNull() & (F.trim(section) != ""), section).otherwise(from_text)
+
+
+def entity_topic_extract(insights: DataFrame) -> DataFrame:
+    """Per call (latest insight): distinct entity names grouped by type, most salient first (ties: name)."""
+    li = latest_insights(insights, ["entities"])
+    e = li.select("conversation_id", F.explode("entities").alias("e")).select(
+        "conversation_id", F.coalesce(F.col("e.type"), F.lit("UNKNOWN")).alias("type"), F.col("e.name").alias("name"), F.col("e.salience").alias("salience")
+    ).filter(F.col("name").isNotNull())
+    e = e.groupBy("conversation_id", "type", "name").agg(F.max("salience").alias("salience"))
+    g = e.groupBy("conversation_id", "type").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct(F.coalesce(-F.col("salience"), F.lit(0.0)).alias("s"), F.col("name").alias("name")))),
+            lambda x: x.getField("name"),
+        ).alias("names")
+    )
+    return g.groupBy("conversation_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("type", "names")))).alias("entities_by_type"))
+
+
+def match_drilldown(enriched: DataFrame, rollup: DataFrame) -> DataFrame:
+    """One row per phrase match of flagged calls: flags, matcher, its match count, turn, speaker, snippet."""
+    flagged = enriched.filter(F.col("ci_flag_count") > 0).select("conversation_id", "ci_flags")
+    r = rollup.join(flagged, "conversation_id").select("conversation_id", "ci_flags", "matcher_id", "match_count", F.explode("matches").alias("m"))
+    return r.select("conversation_id", "ci_flags", "matcher_id", "match_count", "m.turn_index", "m.speaker", "m.phrase", "m.snippet")
+
+
+def coach_input(enriched: DataFrame, transcripts: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Fields the coaching step needs, for flagged calls only: turns, counts, sentiment, flags and labels."""
+    flagged = enriched.filter(F.col("ci_flag_count") > 0)
+    return (
+        flagged.select("conversation_id", "turn_count", "customer_sentiment_score", "ci_flags")
+        .join(transcripts.select("conversation_id", "turns", "duration_sec"), "conversation_id", "left")
+        .join(labels_map(metadata), "conversation_id", "left")
+    )

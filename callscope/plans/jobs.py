@@ -778,3 +778,43 @@ def ground_truth_eval(spark: SparkSession, root: str) -> DataFrame:
 
 def qa_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return gt.qa_scorecard(_scoring_facts(_t(spark, root)))
+
+
+# --- call enrichment views ----------------------------------------------------------------
+
+
+def labels_map(spark: SparkSession, root: str) -> DataFrame:
+    meta = ik.metadata_latest(
+        _t(spark, root).call_metadata, ["file_uri", *en.REQUIRED_LABELS, *[c for c in en.OPTIONAL_LABELS if c not in en.REQUIRED_LABELS]]
+    )
+    return en.labels_map(meta)
+
+
+def entity_topic_extract(spark: SparkSession, root: str) -> DataFrame:
+    return en.entity_topic_extract(_t(spark, root).call_insights)
+
+
+def _enriched(t: Tables) -> DataFrame:
+    clean = ik.call_intake(t.call_transcripts, t.call_metadata)
+    return en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+
+
+def match_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return en.match_drilldown(_enriched(t), en.phrase_match_rollup(_hits(t)))
+
+
+def coach_input(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    transcripts = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns", "duration_sec"])
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", *en.REQUIRED_LABELS, *en.OPTIONAL_LABELS])
+    return en.coach_input(_enriched(t), transcripts, meta)
+
+
+def category_topics(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    hits = _hits(t).filter(~F.col("negated")).select("conversation_id", F.lit("category").alias("source"), F.col("category").alias("key"))
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line"]).select(
+        "conversation_id", F.lit("business_line").alias("source"), F.col("business_line").alias("key")
+    )
+    return co.topic_lookup(hits.unionByName(meta), co.topic_map(spark))
