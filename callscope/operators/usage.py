@@ -169,3 +169,34 @@ def kb_embedding_cost(chunks: DataFrame, text_col: str = "text") -> DataFrame:
     return chunks.agg(F.count(F.lit(1)).cast("bigint").alias("chunks"), F.sum(F.length(text_col)).cast("bigint").alias("chars")).withColumn(
         "cost_usd", embedding_cost(F.col("chars"))
     )
+
+
+def trace_score_summary(scores: DataFrame) -> DataFrame:
+    """Scores attached to traces (trace_id, session_id, name, value): count and mean per (session, name) and per name overall.
+
+    ``session_id`` is null on the per-name overall rows.
+    """
+    per_session = scores.groupBy("session_id", "name").agg(F.count("value").cast("bigint").alias("scores"), F.avg("value").alias("mean_value"))
+    overall = scores.groupBy("name").agg(F.count("value").cast("bigint").alias("scores"), F.avg("value").alias("mean_value")).select(
+        F.lit(None).cast("string").alias("session_id"), "name", "scores", "mean_value"
+    )
+    return per_session.unionByName(overall)
+
+
+def coaching_trace_scores(logs: DataFrame, analyses: DataFrame) -> DataFrame:
+    """Scores of each coaching request: the six scores and overall of the analysis run made for the request's call.
+
+    A request carries the scores of every run of its call made on the
+    request's UTC day; its trace id is the request id and its session the
+    conversation.
+    """
+    e2e = distinct_lines(logs.filter(F.col("component") == "e2e"), ["request_id", "conversation_id", "logged_at"]).withColumn("day", F.to_date("logged_at"))
+    cols = ["conversation_id", "analyzed_at", "empathy_score", "compliance_score", "resolution_score", "professionalism_score", "de_escalation_score", "efficiency_score"]
+    runs = scored(analyses.select(*cols))
+    j = e2e.join(runs, ["conversation_id", "day"])
+    names = [c for c in cols[2:]] + ["overall"]
+    return j.select(
+        F.col("request_id").alias("trace_id"),
+        F.col("conversation_id").alias("session_id"),
+        F.explode(F.array(*[F.struct(F.lit(n.replace("_score", "")).alias("name"), F.col(n).cast("double").alias("value")) for n in names])).alias("s"),
+    ).select("trace_id", "session_id", "s.name", "s.value")

@@ -818,3 +818,8 @@ def category_topics(spark: SparkSession, root: str) -> DataFrame:
         "conversation_id", F.lit("business_line").alias("source"), F.col("business_line").alias("key")
     )
     return co.topic_lookup(hits.unionByName(meta), co.topic_map(spark))
+
+
+def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return us.trace_score_summary(us.coaching_trace_scores(t.component_logs, t.coach_analyses))

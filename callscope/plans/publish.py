@@ -154,3 +154,31 @@ def eval_publish(results: DataFrame, path: str, gate: float = 0.8) -> float:
     if rate < gate:
         raise EvalGateFailed(f"pass rate {rate:.3f} below gate {gate}")
     return rate
+
+
+def write_partitioned(df: DataFrame, path: str, day_col: str = "day", cluster_by: tuple[str, ...] = ("agent_id", "business_line")) -> None:
+    """Write rows partitioned by day and sorted within each file by the clustering columns.
+
+    Files of one day hold rows ordered by (agent_id, business_line), so
+    Parquet row-group statistics let agent and business-line filters skip
+    data; a rerun replaces exactly the days present in ``df``.
+    """
+    cols = [c for c in cluster_by if c in df.columns]
+    out = df.repartition(day_col)
+    if cols:
+        out = out.sortWithinPartitions(day_col, *cols)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+
+
+def metrics_sink(metrics: DataFrame, path: str, day_col: str = "day") -> None:
+    """Write one JSON metrics document per day: ``<path>/day=<date>/`` holds that day's rows as JSON lines.
+
+    Rewriting a day replaces its document only.
+    """
+    metrics.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).json(path)
+
+
+def read_metrics(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+    """Metrics documents written by ``metrics_sink``; one day's when ``day`` is given (partition pruning)."""
+    m = spark.read.json(path)
+    return m.filter(F.col("day") == F.lit(day).cast("date")) if day is not None else m
