@@ -10,8 +10,6 @@ side grows with calls.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,10 +198,10 @@ def keyword_retrieve(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFra
     Terms found in every document carry no weight and are not joined, so the
     term join only pairs queries with documents that share informative terms.
     """
-    n = docs.count()
+    n = docs.agg(F.count(F.lit(1)).cast("double").alias("_n"))
     dt = docs.select("doc_id", F.explode(_terms(F.col("body"))).alias("term")).distinct()
     df = dt.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-    idf = df.select("term", F.log(F.lit(float(n) + 1.0) / (F.col("_df") + 1.0)).alias("idf")).filter(F.col("idf") > 0)
+    idf = df.crossJoin(F.broadcast(n)).select("term", F.log((F.col("_n") + 1.0) / (F.col("_df") + 1.0)).alias("idf")).filter(F.col("idf") > 0)
     q = queries.select("query_text").filter(F.col("query_text").isNotNull()).distinct()
     qt = q.select("query_text", F.explode(_terms(F.col("query_text"))).alias("term")).join(idf, "term")
     total = qt.groupBy("query_text").agg(F.sum("idf").alias("_tot"))
@@ -307,9 +305,8 @@ def embedding_batches(unique: DataFrame, size: int = EMBED_BATCH) -> DataFrame:
     and numbered within their bucket, so batches form in parallel without a
     global ordering.
     """
-    n = unique.count()
-    buckets = max(1, math.ceil(2 * n / size))
-    b = unique.withColumn("_bucket", F.pmod(F.xxhash64("content_hash"), F.lit(buckets)))
+    nb = unique.agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) * 2.0 / F.lit(size))).cast("bigint").alias("_buckets"))
+    b = unique.crossJoin(F.broadcast(nb)).withColumn("_bucket", F.pmod(F.xxhash64("content_hash"), F.col("_buckets"))).drop("_buckets")
     w = Window.partitionBy("_bucket").orderBy("content_hash")
     r = b.withColumn("_rn", F.row_number().over(w) - 1)
     return r.select(

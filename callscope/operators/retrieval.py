@@ -10,8 +10,6 @@ just adds blocks.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +30,14 @@ def knn_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, min_score: float
     returned.
     """
     d = docs.select("doc_id", letter_mask("body").alias("m"))
-    n_docs = d.count()
-    blocks = max(1, math.ceil(n_docs / block_size))
-    d = d.withColumn("_b", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    # Number of blocks as a one-row aggregate joined into the plan: no separate job counts the corpus first.
+    nb = d.agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size))).cast("bigint").alias("_blocks"))
+    d = d.crossJoin(F.broadcast(nb)).withColumn("_b", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")))
     doc_blocks = d.groupBy("_b").agg(F.collect_list(F.struct("doc_id", "m")).alias("_docs"))
     q = queries.select("query_text").filter(F.col("query_text").isNotNull()).distinct().withColumn("qm", letter_mask("query_text"))
-    q = q.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-    right = F.broadcast(doc_blocks) if blocks <= 4 else doc_blocks
-    j = q.join(right, "_b")
+    q = q.crossJoin(F.broadcast(nb)).withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).drop("_blocks")
+    # Each block row holds at most block_size small masks; adaptive execution broadcasts the block side when it is small.
+    j = q.join(doc_blocks, "_b")
     scored = F.transform(
         "_docs",
         lambda x: F.struct((-mask_cosine(F.col("qm"), x.getField("m"))).alias("neg"), x.getField("doc_id").alias("doc_id")),

@@ -28,6 +28,7 @@ from callscope.operators import retrieval as rt
 from callscope.operators import scorecards as sc
 from callscope.operators import telemetry as tm
 from callscope.operators import usage as us
+from callscope.session import reuse
 from callscope.sources.tables import Tables
 
 
@@ -423,9 +424,9 @@ def feedback_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- coaching ----------------------------------------------------------------------
 
 
-def _scoring_facts(t: Tables) -> DataFrame:
+def _scoring_facts(t: Tables, hits: DataFrame | None = None) -> DataFrame:
     calls = _phrase_calls(t)
-    hits = _hits(t)
+    hits = _hits(t) if hits is None else hits
     disc = en.disclosure_compliance(calls, hits, en.required_disclosures(t.phrase_rules))
     journey = en.sentiment_journey(t.call_insights).select("conversation_id", "start_score", "end_score")
     res = en.latest_insights(t.call_insights, ["ci_summary_resolution"]).select(
@@ -439,12 +440,13 @@ def rule_scores(spark: SparkSession, root: str) -> DataFrame:
     return co.rule_scores(_scoring_facts(_t(spark, root)))
 
 
-def _topics(t: Tables) -> DataFrame:
+def _topics(t: Tables, hits: DataFrame | None = None) -> DataFrame:
+    hits = _hits(t) if hits is None else hits
     calls = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
     insights = en.latest_insights(t.call_insights, ["entities"])
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "call_outcome"])
     rules = t.phrase_rules.select("rule_id", "display_name")
-    matcher_hits = _hits(t).filter(~F.col("negated")).join(rules, "rule_id")
+    matcher_hits = hits.filter(~F.col("negated")).join(rules, "rule_id")
     return co.topics_for_call(calls, insights, meta, matcher_hits)
 
 
@@ -454,11 +456,13 @@ def topics_for_call(spark: SparkSession, root: str) -> DataFrame:
 
 def coach_calls(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
+    # Phrase hits feed enrichment, scoring facts and topics: match every turn once, then read the written result.
+    hits = reuse(_hits(t))
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    enriched = en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    enriched = en.enrich_calls(clean, t.call_insights, hits, _phrase_calls(t))
     transcripts = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
     active = kb.active_docs(_docs(t))
-    return co.coach_calls(enriched, t.coach_analyses, transcripts, _scoring_facts(t), _topics(t), active)
+    return co.coach_calls(enriched, t.coach_analyses, transcripts, _scoring_facts(t, hits), _topics(t, hits), active)
 
 
 def chunk_by_heading(spark: SparkSession, root: str) -> DataFrame:
