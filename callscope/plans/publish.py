@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.operators.intake import register_landings
 from callscope.operators.registry import status_rank
 from callscope.sources.snapshots import SnapshotTable
 
@@ -58,7 +59,11 @@ def _status_rank(c: Column) -> Column:
 
 
 def publish_registry(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Merge registry rows by conversation_id, keeping created_at and never moving status backwards."""
+    """Merge registry rows by conversation_id, keeping created_at and never moving status backwards.
+
+    Columns the stored table has but ``rows`` lack (stage stamps, retry
+    counts, errors written by later steps) keep their stored values.
+    """
     table = SnapshotTable(spark, path)
     src = rows
     if "created_at" not in src.columns:
@@ -67,12 +72,21 @@ def publish_registry(spark: SparkSession, rows: DataFrame, path: str) -> int:
     if not table.exists():
         return table.write(src)
     cur = table.read()
-    old = cur.select("conversation_id", F.col("created_at").alias("_c"), F.col("status").alias("_s"))
+    old = cur.select("conversation_id", *[F.col(c).alias("_old_" + c) for c in cur.columns if c != "conversation_id"])
     j = src.join(old, "conversation_id", "left")
-    j = j.withColumn("created_at", F.coalesce(F.col("_c"), F.col("created_at"))).withColumn(
-        "status", F.when(_status_rank(F.col("_s")) > _status_rank(F.col("status")), F.col("_s")).otherwise(F.col("status"))
-    )
-    return table.merge(j.drop("_c", "_s").select(*cur.columns), ["conversation_id"])
+    out = []
+    for c in cur.columns:
+        if c == "conversation_id":
+            out.append(F.col(c))
+        elif c == "created_at":
+            out.append(F.coalesce(F.col("_old_created_at"), F.col("created_at")).alias(c))
+        elif c == "status":
+            out.append(F.when(_status_rank(F.col("_old_status")) > _status_rank(F.col("status")), F.col("_old_status")).otherwise(F.col("status")).alias(c))
+        elif c in src.columns:
+            out.append(F.col(c))
+        else:
+            out.append(F.col("_old_" + c).alias(c))
+    return table.merge(j.select(*out), ["conversation_id"])
 
 
 def advance_status(spark: SparkSession, path: str, results: DataFrame, to_status: str, stamp_col: str) -> int:
@@ -182,3 +196,12 @@ def read_metrics(spark: SparkSession, path: str, day: str | None = None) -> Data
     """Metrics documents written by ``metrics_sink``; one day's when ``day`` is given (partition pruning)."""
     m = spark.read.json(path)
     return m.filter(F.col("day") == F.lit(day).cast("date")) if day is not None else m
+
+
+def register_files(spark: SparkSession, landings: DataFrame, path: str) -> int:
+    """Fold landing events into the registry table at ``path``: file presence, readiness, status NEW for new rows.
+
+    Rerunning with the same events leaves the same rows; existing rows keep
+    created_at and never move back in status.
+    """
+    return publish_registry(spark, register_landings(landings), path)
