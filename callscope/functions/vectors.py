@@ -35,4 +35,4 @@ def mask_cosine(a: Column, b: Column) -> Column:
 def letter_vector(col: str | Column) -> Column:
     """The 0/1 vector itself as array<int> (for export or other metrics)."""
     m = letter_mask(col)
-    return F.transform(F.sequence(F.lit(0), F.lit(25)), lambda i: F.shiftright(m, i).bitwiseAND(F.lit(1)).cast("int"))
+    return F.array(*[F.shiftright(m, i).bitwiseAND(F.lit(1)).cast("int") for i in range(len(LETTERS))])

@@ -19,6 +19,7 @@ from callscope.operators import corpus as cp
 from callscope.operators import enrich as en
 from callscope.operators import evals as ev
 from callscope.operators import gates as gt
+from callscope.operators import hooks as hk
 from callscope.operators import insights as ins
 from callscope.operators import intake as ik
 from callscope.operators import kb
@@ -827,3 +828,8 @@ def category_topics(spark: SparkSession, root: str) -> DataFrame:
 def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return us.trace_score_summary(us.coaching_trace_scores(t.component_logs, t.coach_analyses))
+
+
+def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    chunks = ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))
+    return hk.embed(chunks, "embed_text").select("chunk_id", "doc_id", "version", "chunk_index", "embedding")
