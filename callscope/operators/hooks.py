@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from callscope.functions.vectors import letter_vector
+from callscope.functions.vectors import LETTERS, letter_mask
 
 # evaluator(outputs, expected) -> (passed, score, details), each a pandas Series aligned with the inputs.
 Evaluator = Callable[[pd.Series, pd.Series], tuple[pd.Series, pd.Series, pd.Series]]
@@ -118,7 +118,10 @@ MAX_EMBED_BATCH = 250
 def embed(df: DataFrame, text_col: str, embedder: Embedder | None = None, batch_size: int = MAX_EMBED_BATCH, out_col: str = "embedding") -> DataFrame:
     """Add ``out_col`` with the vector of ``text_col``: the embedder on batches of at most ``batch_size`` texts, else letter presence."""
     if embedder is None:
-        return df.withColumn(out_col, letter_vector(text_col).cast("array<double>"))
+        # The mask is computed once per row, then expanded into the 26 entries.
+        masked = df.withColumn("_mask", letter_mask(text_col))
+        vec = F.array(*[F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)).cast("double") for i in range(len(LETTERS))])
+        return masked.withColumn(out_col, vec).drop("_mask")
     size = min(batch_size, MAX_EMBED_BATCH)
 
     @pandas_udf("array<double>")
