@@ -233,17 +233,27 @@ def agent_issue_totals(analyses: DataFrame) -> DataFrame:
     explodes issues before counting would report as calls.
     """
     calls = current_calls(analyses, [*SCORE_COLUMNS, "issue_types"])
-    return calls.groupBy("agent_id").agg(
+    totals = calls.groupBy("agent_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("calls"),
         F.avg("empathy_score").alias("avg_empathy"),
         F.avg("compliance_score").alias("avg_compliance"),
         F.avg("overall").alias("avg_overall"),
         F.sum(breach_count("issue_types")).cast("bigint").alias("breaches"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.filter(F.coalesce("issue_types", F.array()), lambda x: x.isNotNull()))))).alias(
-            "issue_types"
-        ),
         F.sum(F.size(F.filter(F.coalesce("issue_types", F.array()), lambda x: x.isNotNull()))).cast("bigint").alias("issue_mentions"),
     )
+    # Distinct (agent, issue) pairs first, so the per-agent list is bounded by the issue taxonomy, not by the agent's calls.
+    issues = (
+        calls.select("agent_id", F.explode("issue_types").alias("issue"))
+        .filter(F.col("issue").isNotNull())
+        .distinct()
+        .groupBy("agent_id")
+        .agg(F.array_sort(F.collect_list("issue")).alias("issue_types"))
+    )
+    j = totals.join(issues, "agent_id", "left")
+    return j.select(
+        "agent_id", "calls", "avg_empathy", "avg_compliance", "avg_overall", "breaches",
+        F.coalesce("issue_types", F.array().cast("array<string>")).alias("issue_types"), "issue_mentions",
+    )
 
 
 def agents_with_data(analyses: DataFrame, period: str = "day", start=None, end=None) -> DataFrame:

@@ -261,14 +261,35 @@ def span_share(logs: DataFrame) -> DataFrame:
     )
 
 
-def trace_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per conversation, requests grouped into sessions split by more than ``gap_minutes`` idle."""
+def trace_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """Per conversation, requests grouped into sessions split by more than ``gap_minutes`` idle.
+
+    A conversation retried over and over may hold a large share of all
+    requests, so no window spans a whole conversation. Requests are ordered
+    within (conversation, hour bucket); the first request of a bucket takes
+    the last request time of the conversation's previous non-empty bucket
+    from a per-bucket table (one row per bucket). A request whose gap exceeds
+    the limit starts a session, and every request takes the latest start at
+    or before it, carried across buckets the same way. Sessions are keyed by
+    their start, so the final grouping is an algebraic aggregate.
+    """
+    gap = gap_minutes * 60 * 1_000_000
     reqs = logs.groupBy("conversation_id", "request_id").agg(F.min("logged_at").alias("t"))
-    w = Window.partitionBy("conversation_id").orderBy("t", "request_id")
-    prev = F.lag("t").over(w)
-    starts = F.when(prev.isNull() | ((F.unix_micros("t") - F.unix_micros(prev)) > gap_minutes * 60 * 1000000), F.lit(1)).otherwise(F.lit(0))
-    s = reqs.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return s.groupBy("conversation_id", "_sid").agg(
+    reqs = reqs.withColumn("_us", F.unix_micros("t")).withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_minutes * 60 * 1_000_000)))
+    by_bucket = Window.partitionBy("conversation_id").orderBy("_b")
+    last_before = reqs.groupBy("conversation_id", "_b").agg(F.max("_us").alias("_last")).select(
+        "conversation_id", "_b", F.lag("_last").over(by_bucket).alias("_carry_last")
+    )
+    w = Window.partitionBy("conversation_id", "_b").orderBy("_us", "request_id")
+    r = reqs.join(last_before, ["conversation_id", "_b"])
+    prev = F.coalesce(F.lag("_us").over(w), F.col("_carry_last"))
+    r = r.withColumn("_start", F.when(prev.isNull() | ((F.col("_us") - prev) > gap), F.col("_us")))
+    r = r.withColumn("_in", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    carried = r.groupBy("conversation_id", "_b").agg(F.max("_start").alias("_bs")).select(
+        "conversation_id", "_b", F.max("_bs").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start")
+    )
+    r = r.join(carried, ["conversation_id", "_b"]).withColumn("_sid", F.coalesce("_in", "_carry_start"))
+    return r.groupBy("conversation_id", "_sid").agg(
         F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count(F.lit(1)).cast("bigint").alias("requests")
     ).drop("_sid")
 

@@ -218,3 +218,37 @@ def test_split_recursive_bounds_and_coverage(text):
     joined = "".join(chunks)
     for word in set(text.split()):
         assert word in joined
+
+
+def test_trace_sessions_across_buckets_match_brute_force(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 10, 1, 22, 0)
+    rnd = random.Random(7)
+    rows = []
+    for conv, n in (("hot", 400), ("c2", 30), ("c3", 1)):
+        t = base
+        for i in range(n):
+            t = t + dt.timedelta(minutes=rnd.choice([1, 5, 29, 30, 31, 45, 120, 600]), seconds=rnd.choice([0, 0, 30]))
+            for comp in ("data_fetch", "e2e"):
+                rows.append((t + dt.timedelta(seconds=1 if comp == "e2e" else 0), f"{conv}-r{i}", conv, comp))
+    # A second request at exactly the same time as another (odd row).
+    rows.append((rows[10][0], "hot-dup", "hot", "e2e"))
+    logs = spark.createDataFrame(rows, "logged_at timestamp, request_id string, conversation_id string, component string")
+    got = sorted((r.conversation_id, r.session_start, r.session_end, r.requests) for r in telemetry.trace_sessions(logs).collect())
+    first = {}
+    for t, rid, conv, _ in rows:
+        first[(conv, rid)] = min(first.get((conv, rid), t), t)
+    want = []
+    for conv in sorted({c for c, _ in first}):
+        reqs = sorted((t, rid) for (c, rid), t in first.items() if c == conv)
+        cur = None
+        for t, _ in reqs:
+            if cur is None or (t - cur[1]) > dt.timedelta(minutes=30):
+                if cur:
+                    want.append((conv, cur[0], cur[1], cur[2]))
+                cur = [t, t, 0]
+            cur[1] = t
+            cur[2] += 1
+        want.append((conv, cur[0], cur[1], cur[2]))
+    assert got == sorted(want)
