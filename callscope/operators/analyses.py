@@ -60,18 +60,39 @@ def analysis_latest(analyses: DataFrame) -> DataFrame:
     )
 
 
-def supersede_chain(analyses: DataFrame) -> DataFrame:
-    """Link each run to the next run of the same call (by analyzed_at, then analysis_id)."""
-    w = Window.partitionBy("conversation_id").orderBy("analyzed_at", "analysis_id")
-    nxt = F.lead(F.struct("analysis_id", "analyzed_at")).over(w)
-    return analyses.select("analysis_id", "conversation_id", "analyzed_at").select(
+def next_run(analyses: DataFrame, bucket_days: int = 1) -> DataFrame:
+    """Each run with the next run of the same call in (analyzed_at, analysis_id) order: next_id, next_at (null for the last).
+
+    Runs are ordered within (call, day bucket); the last run of a bucket
+    takes the first run of the call's next non-empty bucket from a
+    per-bucket table, so a call analysed a great many times is still spread
+    over many window partitions.
+    """
+    r = analyses.select("analysis_id", "conversation_id", "analyzed_at").withColumn(
+        "_b", F.floor(F.unix_seconds("analyzed_at") / F.lit(86400 * bucket_days))
+    )
+    w = Window.partitionBy("conversation_id", "_b").orderBy("analyzed_at", "analysis_id")
+    r = r.withColumn("_n", F.lead(F.struct("analysis_id", "analyzed_at")).over(w))
+    by_bucket = Window.partitionBy("conversation_id").orderBy("_b")
+    first = r.groupBy("conversation_id", "_b").agg(F.min(F.struct("analyzed_at", "analysis_id")).alias("_first"))
+    following = first.select("conversation_id", "_b", F.lead("_first").over(by_bucket).alias("_nb"))
+    r = r.join(following, ["conversation_id", "_b"], "left")
+    last_in_bucket = F.col("_n").isNull()
+    return r.select(
         "analysis_id",
         "conversation_id",
-        nxt.getField("analysis_id").alias("superseded_by"),
-        nxt.getField("analyzed_at").alias("superseded_at"),
+        "analyzed_at",
+        F.when(last_in_bucket, F.col("_nb.analysis_id")).otherwise(F.col("_n.analysis_id")).alias("next_id"),
+        F.when(last_in_bucket, F.col("_nb.analyzed_at")).otherwise(F.col("_n.analyzed_at")).alias("next_at"),
     )
 
 
+def supersede_chain(analyses: DataFrame) -> DataFrame:
+    """Link each run to the next run of the same call (by analyzed_at, then analysis_id)."""
+    n = next_run(analyses)
+    return n.select("analysis_id", "conversation_id", F.col("next_id").alias("superseded_by"), F.col("next_at").alias("superseded_at"))
+
+
 def duplicate_analyses(analyses: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Calls with more than one run: run count, overall spread and a consistency verdict."""
     s = scored(analyses.select("conversation_id", *SCORE_COLUMNS))

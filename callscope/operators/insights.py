@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.scores import SCORE_COLUMNS, breach_count, trend, week_start
-from callscope.operators.analyses import latest_analyses, scored
+from callscope.operators.analyses import latest_analyses, next_run, scored
 
 # Evidence severities, most severe first.
 SEVERITY_RANK = {"CRITICAL": 1, "HIGH": 2, "MEDIUM": 3, "LOW": 4}
@@ -416,8 +416,8 @@ def analysis_compare(analyses: DataFrame) -> DataFrame:
     reason: model_change / prompt_change when those versions differ, else rerun.
     """
     s = scored(analyses.select("analysis_id", "conversation_id", "analyzed_at", "model_version", "prompt_version", *SCORE_COLUMNS))
-    w = Window.partitionBy("conversation_id").orderBy("analyzed_at", "analysis_id")
-    nxt = s.withColumn("_next", F.lead("analysis_id").over(w)).filter(F.col("_next").isNotNull())
+    links = next_run(analyses).filter(F.col("next_id").isNotNull()).select("analysis_id", F.col("next_id").alias("_next"))
+    nxt = s.join(links, "analysis_id")
     old = nxt.select(
         "conversation_id",
         F.col("analysis_id").alias("old_analysis_id"),

@@ -252,3 +252,21 @@ def test_trace_sessions_across_buckets_match_brute_force(spark):
             cur[2] += 1
         want.append((conv, cur[0], cur[1], cur[2]))
     assert got == sorted(want)
+
+
+def test_next_run_crosses_empty_days_and_breaks_ties_by_id(spark):
+    import datetime as dt
+
+    from callscope.operators.analyses import next_run
+
+    d = dt.datetime
+    rows = [
+        ("a3", "c", d(2025, 10, 1, 9)),
+        ("a1", "c", d(2025, 10, 1, 9)),  # same time: a1 before a3
+        ("a2", "c", d(2025, 10, 1, 23, 59)),
+        ("a4", "c", d(2025, 10, 5, 0, 1)),  # three empty days later
+        ("b1", "x", d(2025, 10, 2)),
+    ]
+    df = spark.createDataFrame(rows, "analysis_id string, conversation_id string, analyzed_at timestamp")
+    got = {r.analysis_id: r.next_id for r in next_run(df).collect()}
+    assert got == {"a1": "a3", "a3": "a2", "a2": "a4", "a4": None, "b1": None}
