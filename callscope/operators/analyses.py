@@ -158,3 +158,8 @@ def coach_output_check(analyses: DataFrame, max_quote: int = 150, low_score: int
     ]
     errors = F.array_sort(F.array_distinct(F.array_compact(F.array(*items))))
     return analyses.select("analysis_id", errors.alias("errors")).withColumn("valid", F.size("errors") == 0)
+
+
+def analysis_get(analyses: DataFrame, analysis_id: str) -> DataFrame:
+    """One coaching run by id (empty when unknown)."""
+    return analyses.filter(F.col("analysis_id") == analysis_id)

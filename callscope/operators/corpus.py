@@ -312,3 +312,9 @@ def embedding_batches(unique: DataFrame, size: int = EMBED_BATCH) -> DataFrame:
     return r.select(
         "content_hash", "text", "chunks", F.concat_ws("-", F.col("_bucket").cast("string"), F.floor(F.col("_rn") / size).cast("string")).alias("batch_id")
     )
+
+
+def doc_get(docs: DataFrame, doc_id: str, version: str | None = None) -> DataFrame:
+    """Valid versions of one document, or one (doc_id, version)."""
+    d = docs.filter(F.col("valid") & (F.col("doc_id") == doc_id))
+    return d if version is None else d.filter(F.col("version") == version)

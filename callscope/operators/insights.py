@@ -544,3 +544,18 @@ def quality_rates(analyses: DataFrame, checks: DataFrame) -> DataFrame:
         F.avg((F.size(F.coalesce("citations", F.array())) > 0).cast("double")).alias("citation_coverage"),
         F.avg(no_ctx.cast("double")).alias("needs_review_rate"),
     )
+
+
+def summary_get(daily: DataFrame, agent_id: str, day) -> DataFrame:
+    """The daily summary row of one agent and day (empty when absent)."""
+    return daily.filter((F.col("agent_id") == agent_id) & (F.col("day") == F.lit(day).cast("date")))
+
+
+def sentiment_by_agent(enriched: DataFrame) -> DataFrame:
+    """Per agent, mean customer sentiment of enriched calls (with the escalation share)."""
+    return escalation_rate(enriched)
+
+
+def distinct_topics(col: Column) -> Column:
+    """De-duplicated, sorted topic list without nulls."""
+    return distinct_list(col)

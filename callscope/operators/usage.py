@@ -200,3 +200,11 @@ def coaching_trace_scores(logs: DataFrame, analyses: DataFrame) -> DataFrame:
         F.col("conversation_id").alias("session_id"),
         F.explode(F.array(*[F.struct(F.lit(n.replace("_score", "")).alias("name"), F.col(n).cast("double").alias("value")) for n in names])).alias("s"),
     ).select("trace_id", "session_id", "s.name", "s.value")
+
+
+def total_cost(*costs: Column) -> Column:
+    """Sum of cost columns, a missing part counting as zero."""
+    out = F.lit(0.0)
+    for c in costs:
+        out = out + F.coalesce(c.cast("double"), F.lit(0.0))
+    return out

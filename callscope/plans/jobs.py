@@ -833,3 +833,13 @@ def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:
 def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
     chunks = ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))
     return hk.embed(chunks, "embed_text").select("chunk_id", "doc_id", "version", "chunk_index", "embedding")
+
+
+def daily_summary_prompts(spark: SparkSession, root: str) -> DataFrame:
+    daily = sc.agent_daily_scorecard(_t(spark, root).coach_analyses)
+    return daily.select("agent_id", "day", co.day_prompt().alias("prompt"))
+
+
+def weekly_summary_prompts(spark: SparkSession, root: str) -> DataFrame:
+    weekly = sc.agent_weekly_scorecard(_t(spark, root).coach_analyses)
+    return weekly.select("agent_id", "week_start", co.week_prompt().alias("prompt"))

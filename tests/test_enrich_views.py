@@ -39,3 +39,31 @@ def test_topic_lookup_exact_keys(spark):
     facts = spark.createDataFrame([("c1", "business_line", " loans "), ("c1", "category", "nothing-known")], "conversation_id string, source string, key string")
     table = spark.createDataFrame([("business_line", "LOANS", "loan policy"), ("category", "empathy", "empathy techniques")], "source string, key string, topic string")
     assert [(r.source, r.topic) for r in coaching.topic_lookup(facts, table).collect()] == [("business_line", "loan policy")]
+
+
+def test_parse_transcript_round_trip_keeps_agent_and_customer(spark):
+    turns = "array<struct<turn_index:bigint,speaker:string,text:string,ts_offset_sec:double>>"
+    df = spark.createDataFrame(
+        [([(0, "AGENT", "Hello: how can I help?", 0.0), (1, "SYSTEM", "hold music", 1.0), (2, "CUSTOMER", " I paid ", 2.0), (3, "agent", "ok", 3.0)],)],
+        f"turns {turns}",
+    )
+    r = df.select(coaching.parse_transcript(coaching.render_transcript(F.col("turns"))).alias("p")).first().p
+    assert [(t.turn_index, t.speaker, t.text) for t in r] == [(1, "AGENT", "Hello: how can I help?"), (3, "CUSTOMER", "I paid"), (4, "AGENT", "ok")]
+    raw = spark.createDataFrame([("  Speaker.AGENT: hi\nno separator here\nIVR: press one\nCustomer: bye  ",), (None,)], "t string")
+    got = [[(x.turn_index, x.speaker, x.text) for x in row.p] for row in raw.select(coaching.parse_transcript(F.col("t")).alias("p")).collect()]
+    assert got == [[(1, "AGENT", "hi"), (4, "CUSTOMER", "bye")], []]
+
+
+def test_day_prompt_leaves_out_empty_sections(spark):
+    schema = (
+        "agent_id string, day date, call_count bigint, avg_empathy double, avg_compliance double, avg_overall double, resolution_rate double, "
+        "breach_count bigint, prev_avg_overall double, delta double, trend string, top_issues array<string>, best_call string, worst_call string"
+    )
+    d = dt.date(2025, 10, 2)
+    df = spark.createDataFrame(
+        [("a", d, 2, 7.0, 8.0, 7.5, 0.5, 1, None, None, None, [], None, None), ("b", d, 1, 5.0, 5.0, 5.0, 1.0, 0, 4.0, 1.0, "improving", ["RUDE_TONE"], "c1", "c1")],
+        schema,
+    )
+    got = {r.agent_id: r.p for r in df.select("agent_id", coaching.day_prompt().alias("p")).collect()}
+    assert "Previous day" not in got["a"] and "Top issues" not in got["a"] and "Best call" not in got["a"]
+    assert "Previous day overall: 4.0 (change 1.0, improving)" in got["b"] and "- RUDE_TONE" in got["b"] and "Best call: c1" in got["b"]
