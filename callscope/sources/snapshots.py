@@ -86,3 +86,135 @@ def merge_with_created(table: SnapshotTable, source: DataFrame, keys: list[str],
     else:
         src = source.withColumn(created_col, now_col)
     return table.merge(src, keys)
+
+
+class BucketedTable:
+    """A keyed table split into hash buckets, where a merge rewrites only the buckets its keys fall in.
+
+    Layout: ``<path>/v=<n>/_bucket=<k>/`` holds bucket k as rewritten by
+    version n, and ``<path>/v=<n>/_owners`` maps every bucket to the version
+    holding its current content. A version counts once Spark's commit wrote
+    its ``_SUCCESS`` marker, so readers need only the newest complete
+    version's map. A merge reads just the touched buckets' current files
+    and writes the next version beside them: the work of a streaming
+    micro-batch grows with the keys it carries, not with the table, and no
+    job reads and overwrites the same files. A failed write is never reused:
+    the next merge takes a new version number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def _version_dirs(self) -> list[tuple[int, bool]]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v="):
+                out.append((int(name[2:]), bool(fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))))
+        return sorted(out)
+
+    def _latest(self) -> int:
+        done = [v for v, ok in self._version_dirs() if ok]
+        return done[-1] if done else 0
+
+    def _manifest(self, v: int) -> tuple[dict[int, int], str | None]:
+        if v == 0:
+            return {}, None
+        fs, jvm = self._fs()
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v:08d}/_owners")), "UTF-8"))
+        try:
+            line = reader.readLine() or ""
+            tag = reader.readLine()
+        finally:
+            reader.close()
+        return {int(b): int(o) for b, o in (x.split(":") for x in line.split(",") if x)}, (tag or None)
+
+    def _owners(self, v: int) -> dict[int, int]:
+        return self._manifest(v)[0]
+
+    def applied(self, tag) -> bool:
+        """Whether the newest version was written by a merge tagged ``tag`` (e.g. a micro-batch id)."""
+        return self._manifest(self._latest())[1] == str(tag)
+
+    def _paths(self, owners: dict[int, int], wanted: list[int] | None = None) -> list[str]:
+        fs, jvm = self._fs()
+        out = []
+        for b, v in sorted(owners.items()):
+            if wanted is not None and b not in wanted:
+                continue
+            p = f"{self.path}/v={v:08d}/_bucket={b}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+                out.append(p)
+        return out
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int"))
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        return self._read_paths(self._paths(self._owners(self._latest())))
+
+    def exists(self) -> bool:
+        return self._latest() > 0
+
+    def merge(self, source: DataFrame, delete_keys: DataFrame | None = None, tag=None) -> int:
+        """Upsert ``source`` by the table's keys (and drop ``delete_keys``), rewriting only the buckets involved.
+
+        ``tag`` is stored with the new version so a re-run of the same step can
+        tell it was already applied (see ``applied``).
+        """
+        cols = [c.split()[0] for c in self.schema.split(",")]
+        src = self._with_bucket(source.select(*cols))
+        keyed = src.select(*self.keys)
+        if delete_keys is not None:
+            keyed = keyed.unionByName(delete_keys.select(*self.keys))
+        # At most ``buckets`` small integers come back to the driver.
+        touched = sorted(r[0] for r in self._with_bucket(keyed).select("_bucket").distinct().collect())
+        latest = self._latest()
+        if not touched:
+            return latest
+        owners = self._owners(latest)
+        cur = self._with_bucket(self._read_paths(self._paths(owners, touched)))
+        keep = cur.join(src.select(*self.keys).distinct(), self.keys, "left_anti")
+        if delete_keys is not None:
+            keep = keep.join(delete_keys.select(*self.keys).distinct(), self.keys, "left_anti")
+        new = keep.unionByName(src)
+        dirs = self._version_dirs()
+        v = (dirs[-1][0] if dirs else 0) + 1
+        target = f"{self.path}/v={v:08d}"
+        owners.update({b: v for b in touched})
+        fs, jvm = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_owners"), True)
+        try:
+            text = ",".join(f"{b}:{o}" for b, o in sorted(owners.items())) + ("\n" + str(tag) if tag is not None else "")
+            out.write(bytearray(text, "utf-8"))
+        finally:
+            out.close()
+        new.repartition("_bucket").write.mode("append").partitionBy("_bucket").parquet(target)
+        return v
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Current rows whose keys appear in ``keys``, reading only the buckets those keys fall in."""
+        # At most ``buckets`` small integers come back to the driver.
+        wanted = sorted(r[0] for r in self._with_bucket(keys.select(*self.keys)).select("_bucket").distinct().collect())
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self._read_paths(self._paths(self._owners(self._latest()), wanted))
+        return rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")

@@ -1,0 +1,49 @@
+"""Bucketed keyed tables: merges rewrite only touched buckets and agree with a full recomputation."""
+
+import random
+
+from callscope.sources.snapshots import BucketedTable
+
+SCHEMA = "k string, v bigint"
+
+
+def test_merges_match_a_dictionary(spark, tmp_path):
+    t = BucketedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], buckets=8)
+    assert t.read().count() == 0 and not t.exists()
+    rnd = random.Random(3)
+    want = {}
+    for step in range(6):
+        rows = [(f"k{rnd.randrange(40)}", step * 100 + i) for i in range(15)]
+        dedup = dict(rows)  # one row per key per batch, as the streaming jobs merge
+        deletes = [f"k{rnd.randrange(40)}" for _ in range(3)] if step % 2 else []
+        src = spark.createDataFrame(list(dedup.items()), SCHEMA)
+        dk = spark.createDataFrame([(d,) for d in deletes], "k string") if deletes else None
+        t.merge(src, dk)
+        for d in deletes:
+            if d not in dedup:
+                want.pop(d, None)
+        want.update(dedup)
+        for d in deletes:
+            if d not in dedup:
+                want.pop(d, None)
+        assert dict((r.k, r.v) for r in t.read().collect()) == want
+
+
+def test_only_touched_buckets_are_rewritten(spark, tmp_path):
+    import os
+
+    t = BucketedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], buckets=16)
+    t.merge(spark.createDataFrame([(f"k{i}", i) for i in range(200)], SCHEMA))
+    v = t.merge(spark.createDataFrame([("k1", 1000)], SCHEMA))
+    written = [d for d in os.listdir(tmp_path / "t" / f"v={v:08d}") if d.startswith("_bucket=")]
+    assert len(written) == 1
+    assert dict((r.k, r.v) for r in t.read().collect())["k1"] == 1000 and t.read().count() == 200
+
+
+def test_tags_mark_applied_steps(spark, tmp_path):
+    t = BucketedTable(spark, str(tmp_path / "t"), SCHEMA, ["k"], buckets=4)
+    assert not t.applied(0)
+    t.merge(spark.createDataFrame([("a", 1)], SCHEMA), tag=0)
+    assert t.applied(0) and not t.applied(1)
+    t.merge(spark.createDataFrame([("b", 2)], SCHEMA), tag=1)
+    assert t.applied(1) and not t.applied(0)

@@ -5,7 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from callscope.operators import scorecards
-from callscope.sources.snapshots import SnapshotTable
 from callscope.sources.tables import Tables, read_stream
 from callscope.streaming import jobs as sj
 from tests.oracle import assert_same
@@ -30,7 +29,7 @@ def test_daily_scorecard_stream_equals_batch(spark, sf001, tmp_path):
     stream = read_stream(spark, land + "/*", "coach_analyses", max_files_per_trigger=1)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     sj.stream_daily_scorecard(stream, sink, ckpt)
-    got = SnapshotTable(spark, os.path.join(sink, "scorecard")).read()
+    got = sj.daily_scorecard_result(spark, sink)
     calls = scorecards.call_scores(t.coach_analyses, True, scorecards._SCORING).filter(F.col("agent_id").isNotNull())
     want = calls.groupBy("agent_id", "day").agg(F.count(F.lit(1)).alias("call_count"), F.avg("overall").alias("avg_overall"))
     g = {(r.agent_id, r.day): (r.call_count, r.avg_overall) for r in got.collect()}
@@ -77,7 +76,7 @@ def test_pairing_stream_emits_each_conversation_once(spark, sf001, tmp_path):
     _land_in_arrival_order(t.file_landings, land, 4)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     sj.stream_pairing(read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1), sink, ckpt)
-    got = SnapshotTable(spark, sink, sj.PAIR_OUT).read()
+    got = sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"])
     assert got.count() == got.select("conversation_id").distinct().count()
     # Brute force over the whole table.
     want = _first_pairs(t.file_landings.collect())
@@ -116,11 +115,11 @@ def test_pairing_stream_odd_landings(spark, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     stream = lambda: read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1)
     sj.stream_pairing(stream(), sink, ckpt)
-    got = {r.conversation_id: r.ready_at for r in SnapshotTable(spark, sink, sj.PAIR_OUT).read().collect()}
+    got = {r.conversation_id: r.ready_at for r in sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"]).collect()}
     # a: metadata first, then its earlier copy arrives late; c: 8 days apart, never paired; e: deleted then re-landed.
     assert got == {"a": d(2025, 10, 2, 9), "e": d(2025, 10, 9, 16)}
     sj.stream_pairing(stream(), sink, ckpt)
-    assert {r.conversation_id: r.ready_at for r in SnapshotTable(spark, sink, sj.PAIR_OUT).read().collect()} == got
+    assert {r.conversation_id: r.ready_at for r in sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"]).collect()} == got
 
 
 def test_restart_from_checkpoint_adds_no_rows(spark, sf001, tmp_path):
@@ -129,16 +128,16 @@ def test_restart_from_checkpoint_adds_no_rows(spark, sf001, tmp_path):
     _land(t.component_logs, land, 2)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     sj.stream_component_metrics(read_stream(spark, land + "/*", "component_logs"), sink, ckpt)
-    first = _rows(SnapshotTable(spark, sink).read())
+    first = _rows(sj.sink_table(spark, sink, sj.METRICS_OUT, ["window_start", "component"]))
     sj.stream_component_metrics(read_stream(spark, land + "/*", "component_logs"), sink, ckpt)
-    assert _rows(SnapshotTable(spark, sink).read()) == first
+    assert _rows(sj.sink_table(spark, sink, sj.METRICS_OUT, ["window_start", "component"])) == first
 
 
 def test_component_stream_equals_batch_twin(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     sj.stream_component_metrics(read_stream(spark, os.path.join(sf001, "component_logs.parquet"), "component_logs"), sink, ckpt)
-    got = SnapshotTable(spark, sink).read()
+    got = sj.sink_table(spark, sink, sj.METRICS_OUT, ["window_start", "component"])
     d = t.component_logs.dropDuplicates(["request_id", "component"])
     want = d.groupBy(F.window("logged_at", "60 seconds").start.alias("window_start"), "component").agg(
         F.count(F.lit(1)).cast("bigint").alias("calls"), F.count_if(~F.col("success")).cast("bigint").alias("errors")
@@ -156,3 +155,29 @@ def test_assert_same_helper_is_strict(spark):
     except AssertionError:
         return
     raise AssertionError("different rows were accepted")
+
+
+def test_phrase_alert_stream_equals_batch(spark, sf001, tmp_path):
+    from callscope.operators import enrich as en
+    from callscope.operators import intake as ik
+
+    t = Tables(spark, sf001)
+    land = str(tmp_path / "land")
+    _land(t.call_transcripts, land, 3)
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "agent_id"])
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    sj.stream_phrase_alerts(read_stream(spark, land + "/*", "call_transcripts", max_files_per_trigger=1), meta, t.phrase_rules, sink, ckpt)
+    got = {(r.agent_id, r.hour_start): r.violation_calls for r in sj.phrase_alerts_result(spark, sink, min_calls=1).collect()}
+    # Batch twin over the whole table: latest valid transcript per call, its compliance flag, counted per agent and hour.
+    calls = ik.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"])
+    hits = en.phrase_match(en.transcript_turns(t.call_transcripts), t.phrase_rules)
+    flagged = en.call_flags(hits).filter(F.col("AGENT_COMPLIANCE_VIOLATION")).select("conversation_id")
+    want_df = (
+        calls.join(flagged, "conversation_id")
+        .join(meta.select("conversation_id", "agent_id"), "conversation_id")
+        .filter(F.col("agent_id").isNotNull())
+        .groupBy("agent_id", F.date_trunc("hour", "started_at").alias("hour_start"))
+        .agg(F.count_distinct("conversation_id").alias("n"))
+    )
+    want = {(r.agent_id, r.hour_start): r.n for r in want_df.collect()}
+    assert got == want
