@@ -356,3 +356,106 @@ def throughput_staleness(latest: DataFrame, metadata_latest: DataFrame, fresh_se
         F.col("median_delay_s").cast("bigint"),
         (F.col("_fresh") / F.col("analyses")).alias("fresh_share"),
     )
+
+
+# Minute-level alert rules: (name, severity, metric, comparison, threshold, minutes the condition must hold).
+ALERT_RULES = [
+    ("system_down", "P1", "success_rate", "<", 0.5, 5),
+    ("degraded", "P2", "success_rate", "<", 0.9, 10),
+    ("high_latency", "P2", "p95_ms", ">", 30000.0, 10),
+    ("error_spike", "P2", "error_rate", ">", 0.01, 2),
+]
+# Daily cost alert: total end-to-end cost of a UTC day above this many USD.
+DAILY_COST_LIMIT = 50.0
+
+
+def minute_health(logs: DataFrame) -> DataFrame:
+    """Per minute with end-to-end requests: requests, success rate, error rate and approximate p95 latency."""
+    e2e = distinct_lines(logs.filter(F.col("component") == "e2e"), ["logged_at", "request_id", "success", "duration_ms"])
+    m = e2e.groupBy(F.date_trunc("minute", "logged_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("success")).alias("_ok"),
+        F.percentile_approx("duration_ms", 0.95, 10000).alias("p95_ms"),
+    )
+    return m.select(
+        "minute",
+        F.col("requests").cast("bigint"),
+        (F.col("_ok") / F.col("requests")).alias("success_rate"),
+        (1 - F.col("_ok") / F.col("requests")).alias("error_rate"),
+        F.col("p95_ms").cast("double"),
+    )
+
+
+def monitoring_alerts(logs: DataFrame, rules=ALERT_RULES, daily_cost_limit: float = DAILY_COST_LIMIT) -> DataFrame:
+    """Alert windows of every minute rule (condition held on consecutive minutes for the rule's duration) and daily cost alerts.
+
+    A minute without requests breaks a run. Runs are found per rule over
+    one row per bad minute (bounded by the time range, not by log volume).
+    """
+    health = minute_health(logs)
+    parts = []
+    for name, severity, metric, op, threshold, minutes in rules:
+        cond = F.col(metric) < threshold if op == "<" else F.col(metric) > threshold
+        parts.append(
+            health.filter(cond).select(
+                F.lit(name).alias("rule"),
+                F.lit(severity).alias("severity"),
+                F.lit(minutes).alias("_need"),
+                F.lit(1.0 if op == ">" else -1.0).alias("_sign"),
+                "minute",
+                # Signed so that the largest value is the worst for either comparison.
+                (F.col(metric).cast("double") * (1.0 if op == ">" else -1.0)).alias("_v"),
+            )
+        )
+    bad = parts[0]
+    for p in parts[1:]:
+        bad = bad.unionByName(p)
+    bad = bad.withColumn("_idx", (F.unix_seconds("minute") / 60).cast("bigint"))
+    w = Window.partitionBy("rule").orderBy("_idx")
+    runs = (
+        bad.withColumn("_grp", F.col("_idx") - F.row_number().over(w))
+        .groupBy("rule", "severity", "_need", "_sign", "_grp")
+        .agg(F.min("minute").alias("start"), F.max("minute").alias("end"), F.count(F.lit(1)).alias("minutes"), (F.max("_v") * F.first("_sign")).alias("worst_value"))
+        .filter(F.col("minutes") >= F.col("_need"))
+        .select("rule", "severity", "start", "end", F.col("minutes").cast("bigint"), "worst_value")
+    )
+    e2e = distinct_lines(logs.filter(F.col("component") == "e2e"), ["logged_at", "request_id", "total_cost_usd"])
+    cost = (
+        e2e.groupBy(F.to_date("logged_at").alias("day"))
+        .agg(F.sum("total_cost_usd").alias("cost"))
+        .filter(F.col("cost") > daily_cost_limit)
+        .select(
+            F.lit("daily_cost").alias("rule"),
+            F.lit("P4").alias("severity"),
+            F.col("day").cast("timestamp").alias("start"),
+            F.col("day").cast("timestamp").alias("end"),
+            F.lit(1440).cast("bigint").alias("minutes"),
+            F.col("cost").alias("worst_value"),
+        )
+    )
+    return runs.unionByName(cost)
+
+
+# Window lengths summed from per-minute counts, in minutes.
+ROLLUP_MINUTES = [5, 60, 1440, 10080]
+
+
+def component_window_sums(per_minute: DataFrame, windows: list[int] = ROLLUP_MINUTES) -> DataFrame:
+    """Per component, tumbling 5-minute, hourly, daily and 7-day sums of per-minute calls and errors.
+
+    ``per_minute`` has window_start, component, calls, errors (the streaming
+    per-minute sink or its batch twin); windows start at whole multiples of
+    their length since the epoch.
+    """
+    parts = []
+    for m in windows:
+        start = F.timestamp_seconds(F.floor(F.unix_seconds("window_start") / (m * 60)) * (m * 60))
+        parts.append(
+            per_minute.groupBy(F.lit(m).cast("bigint").alias("window_minutes"), start.alias("window_start"), "component").agg(
+                F.sum("calls").cast("bigint").alias("calls"), F.sum("errors").cast("bigint").alias("errors")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

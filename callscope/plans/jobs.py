@@ -843,3 +843,15 @@ def daily_summary_prompts(spark: SparkSession, root: str) -> DataFrame:
 def weekly_summary_prompts(spark: SparkSession, root: str) -> DataFrame:
     weekly = sc.agent_weekly_scorecard(_t(spark, root).coach_analyses)
     return weekly.select("agent_id", "week_start", co.week_prompt().alias("prompt"))
+
+
+def monitoring_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return tm.monitoring_alerts(_t(spark, root).component_logs)
+
+
+def component_window_sums(spark: SparkSession, root: str) -> DataFrame:
+    logs = tm.distinct_lines(_t(spark, root).component_logs, ["request_id", "component", "logged_at", "success"])
+    per_minute = logs.groupBy(F.window("logged_at", "60 seconds").start.alias("window_start"), "component").agg(
+        F.count(F.lit(1)).cast("bigint").alias("calls"), F.count_if(~F.col("success")).cast("bigint").alias("errors")
+    )
+    return tm.component_window_sums(per_minute)

@@ -270,3 +270,39 @@ def test_next_run_crosses_empty_days_and_breaks_ties_by_id(spark):
     df = spark.createDataFrame(rows, "analysis_id string, conversation_id string, analyzed_at timestamp")
     got = {r.analysis_id: r.next_id for r in next_run(df).collect()}
     assert got == {"a1": "a3", "a3": "a2", "a2": "a4", "a4": None, "b1": None}
+
+
+def test_monitoring_alerts_runs_and_cost(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 10, 1, 10, 0)
+    rows = []
+    # Made-up request log for the test: minutes 0-5 all fail (system down for 6 minutes),
+    # minutes 6-7 have no requests (break), minute 8 fails once, then healthy; one costly day.
+    for minute in range(0, 12):
+        if minute in (6, 7):
+            continue
+        ok = minute >= 9
+        for i in range(4):
+            rows.append((base + dt.timedelta(minutes=minute, seconds=i), f"r{minute}-{i}", "c", "INFO", "e2e", ok, 1000, 20.0))
+    logs = spark.createDataFrame(
+        rows, "logged_at timestamp, request_id string, conversation_id string, severity string, component string, success boolean, duration_ms bigint, total_cost_usd double"
+    )
+    got = {(r.rule, r.start, r.minutes, r.worst_value) for r in telemetry.monitoring_alerts(logs).collect()}
+    assert ("system_down", base, 6, 0.0) in got
+    assert ("error_spike", base, 6, 1.0) in got
+    assert not any(r[0] == "degraded" for r in got)  # 6 minutes is below the 10-minute duration
+    assert ("daily_cost", dt.datetime(2025, 10, 1), 1440, 40 * 20.0) in got
+
+
+def test_component_window_sums_add_up(spark):
+    import datetime as dt
+
+    base = dt.datetime(2025, 10, 6, 0, 0)
+    pm = spark.createDataFrame(
+        [(base + dt.timedelta(minutes=m), "e2e", 2, m % 2) for m in range(0, 180, 7)], "window_start timestamp, component string, calls bigint, errors bigint"
+    )
+    out = telemetry.component_window_sums(pm).collect()
+    for w in (5, 60, 1440, 10080):
+        assert sum(r.calls for r in out if r.window_minutes == w) == sum(r.calls for r in pm.collect())
+    assert {r.window_start for r in out if r.window_minutes == 60} == {base, base + dt.timedelta(hours=1), base + dt.timedelta(hours=2)}
