@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.scores import week_start
+from callscope.session import reuse
 
 
 def call_text(transcripts_latest: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def topic_model(texts: DataFrame, k: int = 6, vocab: int = 2000, max_iter: int =
     sw = StopWordsRemover(inputCol="_tok", outputCol="_words")
     words = sw.transform(tok.transform(texts))
     cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab, minDF=2.0).fit(words)
-    tf = cv.transform(words)
+    # The fit makes one pass per iteration: materialise the term counts once (a reliable checkpoint in the
+    # shared folder) instead of re-tokenising every transcript on every pass.
+    tf = reuse(cv.transform(words).select("conversation_id", "started_at", "_tf"))
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist", optimizer="online").fit(tf)
     vocab_arr = F.array(*[F.lit(w) for w in cv.vocabulary])
     labels = lda.describeTopics(top_terms).select(
