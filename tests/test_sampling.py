@@ -52,3 +52,32 @@ def test_sample_sizes_and_strata_match_brute_force(spark, sf001):
         assert counts.get(key, 0) == min(cap, len(members))
     # Reruns draw the same rows.
     assert sorted(ids) == sorted(r.analysis_id for r in scorecards.stratified_sample(a).collect())
+
+
+def test_approx_percentiles_are_group_values_near_their_rank(spark, sf001):
+    import math
+
+    from callscope.operators import telemetry
+
+    logs = Tables(spark, sf001).component_logs
+    got = telemetry.approx_latency_percentiles(logs).collect()
+    groups = {}
+    seen = set()
+    for r in logs.collect():
+        key = (r.component, r.request_id, r.logged_at, r.duration_ms)
+        if key in seen:
+            continue
+        seen.add(key)
+        groups.setdefault((r.logged_at.date(), r.component), []).append(r.duration_ms)
+    assert {(r.day, r.component) for r in got} == set(groups)
+    for r in got:
+        vals = sorted(v for v in groups[(r.day, r.component)] if v is not None)
+        n = len(vals)
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            assert v in vals
+            # Accuracy 10000 bounds the rank error by n / 10000; allow one position for ties and rounding.
+            lo = vals.index(v)
+            hi = n - 1 - vals[::-1].index(v)
+            target = max(0, math.ceil(q * n) - 1)
+            slack = 1 + n / 10000
+            assert lo - slack <= target <= hi + slack
