@@ -86,3 +86,86 @@ def test_kb_jobs_match_python(spark, sf001):
             best[doc] = (key, (ver, u, typ, title))
     got_active = {r.doc_id: (r.version, r.uuid, r.doc_type, r.title) for r in jobs.active_docs(spark, sf001).collect()}
     assert got_active == {d: v for d, (_, v) in best.items()}
+
+
+def _latest_valid(files):
+    md = _markdown(files)
+    latest = max(r.scan_id for r in files)
+    out = []
+    for (s, p), r in md.items():
+        f = _parse(r.content)
+        if s == latest and not _errors(f):
+            out.append((p, f))
+    return out
+
+
+def _vk(v):
+    return tuple(int(x) for x in v.split("."))
+
+
+def test_history_expiry_stale_and_citations_match_python(spark, sf001):
+    import datetime as dt
+
+    t = Tables(spark, sf001)
+    files = t.kb_files.collect()
+    docs = _latest_valid(files)
+
+    per_version = {}
+    for p, f in sorted(docs):
+        per_version.setdefault((f["doc_id"], f["version"]), (f["status"], str(uuid.uuid5(uuid.NAMESPACE_URL, f"{p}:{f['version']}"))))
+    want_hist = {}
+    for doc in {d for d, _ in per_version}:
+        vs = sorted((v for d, v in per_version if d == doc), key=lambda v: (tuple(-x for x in _vk(v)), v))
+        for i, v in enumerate(vs):
+            want_hist[(doc, v)] = (i + 1, *per_version[(doc, v)])
+    got_hist = {(r.doc_id, r.version): (r["rank"], r.status, r.uuid) for r in jobs.doc_history(spark, sf001).collect()}
+    assert got_hist == want_hist
+
+    def expiry(f):
+        try:
+            return dt.date.fromisoformat(f.get("expiry_date", ""))
+        except ValueError:
+            return None
+
+    active = {r.doc_id: r for r in jobs.active_docs(spark, sf001).collect()}
+    as_of = dt.date(2025, 12, 31)
+    want_gap = {}
+    for p, f in docs:
+        if f["doc_id"] in active and f["version"] == active[f["doc_id"]].version and p == next(
+            q for q, g in sorted(docs) if g["doc_id"] == f["doc_id"] and g["version"] == f["version"] and g["status"] == "active"
+        ):
+            e = expiry(f)
+            if e is not None and e < as_of:
+                others = [g for q, g in docs if g["doc_id"] == f["doc_id"] and g["status"] == "active" and q != p and (expiry(g) is None or expiry(g) >= as_of)]
+                if not others:
+                    want_gap[f["doc_id"]] = e
+    got_gap = {r.doc_id: r.expiry_date for r in jobs.kb_expired_gap(spark, sf001).collect()}
+    assert got_gap == want_gap
+
+    active_uuids = {r.uuid for r in active.values()}
+    stale = {}
+    for r in t.retrieval_log.collect():
+        for d in r.retrieved_docs or []:
+            if d.uuid is not None and d.uuid not in active_uuids:
+                n, last = stale.get(d.uuid, (0, None))
+                stale[d.uuid] = (n + 1, r.retrieved_at if last is None or r.retrieved_at > last else last)
+    got_stale = {r.uuid: (r.hits, r.last_retrieved_at) for r in jobs.stale_docs(spark, sf001).collect()}
+    assert got_stale == stale
+
+    known = {(f["doc_id"], f["version"]) for _, f in docs}
+    want_cit = {}
+    for r in t.coach_analyses.collect():
+        cits = [c for c in (r.citations or [])]
+        if not cits:
+            continue
+        bad = []
+        for c in cits:
+            parts = (c or "").split(" ")
+            ok = len(parts) >= 2 and (parts[0], parts[1][1:] if parts[1].startswith("v") else parts[1]) in known
+            if not ok:
+                bad.append(c)
+        want_cit[r.analysis_id] = (len(cits), sorted(set(x for x in bad if x is not None)), (len(cits) - len(bad)) / len(cits))
+    got_cit = {r.analysis_id: (r.citations, list(r.unresolved), r.accuracy) for r in jobs.citation_check(spark, sf001).collect()}
+    assert got_cit.keys() == want_cit.keys()
+    for k, v in want_cit.items():
+        assert got_cit[k][0] == v[0] and got_cit[k][1] == v[1] and abs(got_cit[k][2] - v[2]) < 1e-12, (k, got_cit[k], v)
