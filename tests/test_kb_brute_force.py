@@ -169,3 +169,61 @@ def test_history_expiry_stale_and_citations_match_python(spark, sf001):
     assert got_cit.keys() == want_cit.keys()
     for k, v in want_cit.items():
         assert got_cit[k][0] == v[0] and got_cit[k][1] == v[1] and abs(got_cit[k][2] - v[2]) < 1e-12, (k, got_cit[k], v)
+
+
+def test_document_use_queries_match_python(spark, sf001):
+    import datetime as dt
+    import json
+
+    t = Tables(spark, sf001)
+    rows = t.coach_analyses.collect()
+
+    def used(r):
+        try:
+            arr = json.loads(r.rag_docs_used) if r.rag_docs_used is not None else []
+        except ValueError:
+            return []
+        if not isinstance(arr, list):
+            return []
+        return [(d.get("doc_id"), d.get("version")) for d in arr if isinstance(d, dict) and d.get("doc_id") is not None]
+
+    want_using = {}
+    for r in rows:
+        vs = sorted({v for d, v in used(r) if d == "POL-001" and v is not None})
+        if any(d == "POL-001" for d, _ in used(r)):
+            want_using[r.analysis_id] = vs
+    got_using = {r.analysis_id: [v for v in r.versions] for r in jobs.analyses_using_doc(spark, sf001).collect()}
+    assert got_using == want_using
+
+    cur = {}
+    for r in rows:
+        k = (r.analyzed_at, r.analysis_id)
+        if r.conversation_id not in cur or k > (cur[r.conversation_id].analyzed_at, cur[r.conversation_id].analysis_id):
+            cur[r.conversation_id] = r
+    active = {r.doc_id: r.version for r in jobs.active_docs(spark, sf001).collect()}
+
+    def vkey(v):
+        parts = v.split(".") if v else []
+        num = tuple(int(x) for x in parts) if len(parts) == 3 and all(x.isdigit() for x in parts) else None
+        return (num is not None, num or (), v or "")
+
+    want_out = {}
+    for r in cur.values():
+        for d, v in used(r):
+            a = active.get(d)
+            if v != a:
+                key = (r.analysis_id, d)
+                if key not in want_out or vkey(v) > vkey(want_out[key][0]):
+                    want_out[key] = (v, a)
+    got_out = {(r.analysis_id, r.doc_id): (r.used_version, r.active_version) for r in jobs.analyses_outdated_doc(spark, sf001).collect()}
+    assert got_out == want_out
+
+    cut = dt.datetime(2025, 12, 1)
+    outdated_ids = {a for a, _ in want_out}
+    want_re = {
+        r.conversation_id: r.analysis_id
+        for r in cur.values()
+        if r.compliance_score is not None and r.compliance_score < 5 and r.analyzed_at < cut and r.analysis_id in outdated_ids
+    }
+    got_re = {r.conversation_id: r.analysis_id for r in jobs.reanalysis_selective(spark, sf001).collect()}
+    assert got_re == want_re
