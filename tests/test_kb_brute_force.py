@@ -227,3 +227,46 @@ def test_document_use_queries_match_python(spark, sf001):
     }
     got_re = {r.conversation_id: r.analysis_id for r in jobs.reanalysis_selective(spark, sf001).collect()}
     assert got_re == want_re
+
+
+def test_policy_as_of_matches_python(spark, sf001):
+    import datetime as dt
+
+    t = Tables(spark, sf001)
+    docs = _latest_valid(t.kb_files.collect())
+
+    def lst(v):
+        if v is None:
+            return []
+        inner = re.sub(r"\]\s*$", "", re.sub(r"^\s*\[", "", v))
+        return [x.strip(" ") for x in inner.split(",") if x.strip(" ") != ""]
+
+    pols = []
+    for _, f in docs:
+        if f["doc_type"] != "policy" or f["status"] not in ("active", "superseded"):
+            continue
+        try:
+            eff = dt.date.fromisoformat(f.get("effective_date", ""))
+        except ValueError:
+            continue
+        pols.append((f["doc_id"], f["version"], eff, set(lst(f.get("business_lines"))), set(lst(f.get("queues")))))
+
+    latest = {}
+    for r in t.call_metadata.collect():
+        key = (r.conversation_id or "").strip(" ").lower()
+        if key and (key not in latest or r.file_uri > latest[key].file_uri):
+            latest[key] = r
+    want = {}
+    for k, r in latest.items():
+        when = r.ended_at or r.started_at
+        best = None
+        if when is not None:
+            d = when.date()
+            for doc, ver, eff, bls, qs in pols:
+                if eff <= d and r.business_line in bls and r.queue in qs:
+                    cand = ((-eff.toordinal(), tuple(-int(x) for x in ver.split(".")), doc), doc, ver)
+                    if best is None or cand[0] < best[0]:
+                        best = cand
+        want[k] = (best[1], best[2], True) if best else ("DEFAULT", None, False)
+    got = {r.conversation_id: (r.doc_id, r.version, r.matched) for r in jobs.policy_as_of(spark, sf001).collect()}
+    assert got == want
