@@ -181,3 +181,15 @@ def test_phrase_alert_stream_equals_batch(spark, sf001, tmp_path):
     )
     want = {(r.agent_id, r.hour_start): r.n for r in want_df.collect()}
     assert got == want
+
+
+def test_daily_scorecard_restart_keeps_totals(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    land = str(tmp_path / "land")
+    _land(t.coach_analyses, land, 2)
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    sj.stream_daily_scorecard(read_stream(spark, land + "/*", "coach_analyses", max_files_per_trigger=1), sink, ckpt)
+    first = _rows(sj.daily_scorecard_result(spark, sink))
+    # A restart from the checkpoint finds nothing new; the count deltas must not be applied twice.
+    sj.stream_daily_scorecard(read_stream(spark, land + "/*", "coach_analyses", max_files_per_trigger=1), sink, ckpt)
+    assert _rows(sj.daily_scorecard_result(spark, sink)) == first
