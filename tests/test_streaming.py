@@ -193,3 +193,23 @@ def test_daily_scorecard_restart_keeps_totals(spark, sf001, tmp_path):
     # A restart from the checkpoint finds nothing new; the count deltas must not be applied twice.
     sj.stream_daily_scorecard(read_stream(spark, land + "/*", "coach_analyses", max_files_per_trigger=1), sink, ckpt)
     assert _rows(sj.daily_scorecard_result(spark, sink)) == first
+
+
+def test_kb_incremental_keeps_last_seen_content(spark, sf001, tmp_path):
+    from callscope.operators import kb
+
+    t = Tables(spark, sf001)
+    land = str(tmp_path / "land")
+    os.makedirs(land, exist_ok=True)
+    for scan in (1, 2):
+        t.kb_files.filter(F.col("scan_id") == scan).coalesce(1).write.parquet(os.path.join(land, f"scan{scan}"))
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    sj.kb_incremental(read_stream(spark, land + "/*", "kb_files", max_files_per_trigger=1), sink, ckpt)
+    got = {(r.uuid, r.file_path, r.checksum) for r in sj.kb_incremental_result(spark, sink).collect()}
+    # Batch twin: the last-seen file of every path (greatest scan), parsed; valid ones kept.
+    md = kb.markdown_files(t.kb_files)
+    last = md.groupBy("file_path").agg(F.max_by(F.struct("scan_id", "content", "modified_at"), F.col("scan_id")).alias("r")).select("file_path", "r.*")
+    want = {(r.uuid, r.file_path, r.checksum) for r in kb.parse_documents(last).filter("valid").collect()}
+    assert got == want
+    sj.kb_incremental(read_stream(spark, land + "/*", "kb_files", max_files_per_trigger=1), sink, ckpt)
+    assert {(r.uuid, r.file_path, r.checksum) for r in sj.kb_incremental_result(spark, sink).collect()} == got
