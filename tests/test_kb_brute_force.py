@@ -4,6 +4,7 @@ import hashlib
 import re
 import uuid
 
+from callscope.operators import kb
 from callscope.plans import jobs
 from callscope.sources.tables import Tables
 
@@ -270,3 +271,34 @@ def test_policy_as_of_matches_python(spark, sf001):
         want[k] = (best[1], best[2], True) if best else ("DEFAULT", None, False)
     got = {r.conversation_id: (r.doc_id, r.version, r.matched) for r in jobs.policy_as_of(spark, sf001).collect()}
     assert got == want
+
+
+def test_knn_top_k_matches_python_on_the_tables(spark, sf001):
+    import math
+
+    t = Tables(spark, sf001)
+    kb_active = jobs.active_docs(spark, sf001)
+    bodies = {r.doc_id: r.body for r in kb.active_docs(kb.scan_documents(t.kb_files)).collect()}
+    assert set(bodies) == {r.doc_id for r in kb_active.collect()}
+
+    def letters(s):
+        low = (s or "").lower()
+        return {c for c in "abcdefghijklmnopqrstuvwxyz" if c in low}
+
+    want = {}
+    for (q,) in t.retrieval_log.select("query_text").distinct().collect():
+        if q is None:
+            continue
+        ql = letters(q)
+        scored = []
+        for d, body in bodies.items():
+            dl = letters(body)
+            s = 0.0 if not ql or not dl else len(ql & dl) / math.sqrt(len(ql) * len(dl))
+            if s >= 0.3:
+                scored.append((-s, d))
+        for i, (s, d) in enumerate(sorted(scored)[:5]):
+            want[(q, i + 1)] = (d, -s)
+    got = {(r.query_text, r["rank"]): (r.doc_id, r.score) for r in jobs.knn_top_k(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, (d, s) in want.items():
+        assert got[k][0] == d and abs(got[k][1] - s) < 1e-12
