@@ -306,3 +306,27 @@ def test_component_window_sums_add_up(spark):
     for w in (5, 60, 1440, 10080):
         assert sum(r.calls for r in out if r.window_minutes == w) == sum(r.calls for r in pm.collect())
     assert {r.window_start for r in out if r.window_minutes == 60} == {base, base + dt.timedelta(hours=1), base + dt.timedelta(hours=2)}
+
+
+def test_heading_chunks_keep_every_line_in_order(spark):
+    from callscope.functions.chunking import HEADING, split_by_heading
+
+    rnd = random.Random(11)
+    words = ["payment", "hardship", "plan", "notice", "consent", "privacy", "record", "offer"]
+    body_lines = []
+    for s in range(6):
+        body_lines.append("#" * rnd.randint(1, 3) + f" Section {s}")
+        for p in range(rnd.randint(0, 6)):
+            body_lines.append(" ".join(rnd.choice(words) for _ in range(rnd.randint(5, 400))))
+            body_lines.append("")
+    body = "Preamble line\n\n" + "\n".join(body_lines)
+    chunks = split_by_heading(body, max_tokens=300, min_tokens=60)
+    content = [ln.strip() for ln in body.split("\n") if ln.strip() and not HEADING.match(ln)]
+    joined = "\n".join(text for _, text in chunks)
+    pos = 0
+    for ln in content:
+        pos = joined.find(ln, pos)
+        assert pos >= 0, ln[:40]
+        pos += len(ln)
+    assert chunks[0][0] == "Introduction"
+    assert all(" > " in p or p.startswith("Section") or p == "Introduction" for p, _ in chunks)
