@@ -81,3 +81,21 @@ def test_approx_percentiles_are_group_values_near_their_rank(spark, sf001):
             target = max(0, math.ceil(q * n) - 1)
             slack = 1 + n / 10000
             assert lo - slack <= target <= hi + slack
+
+
+def test_topic_model_properties(spark, sf001):
+    from callscope.operators import drivers, intake
+
+    t = Tables(spark, sf001)
+    texts = drivers.call_text(intake.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"]))
+    per_call, weekly, labels = drivers.topic_model(texts, k=4, max_iter=5)
+    calls = per_call.collect()
+    assert len(calls) == texts.count() and len({r.conversation_id for r in calls}) == len(calls)
+    for r in calls:
+        assert r.primary_topic != r.secondary_topic
+        assert 0.0 <= r.secondary_confidence <= r.primary_confidence <= 1.0
+    shares = {}
+    for r in weekly.collect():
+        shares[r.week_start] = shares.get(r.week_start, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+    assert {r.topic for r in labels.collect()} == set(range(4))
