@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import features, language, packing, quality, simhash, tokens, topk
+from callscope.llm import chat, decontamination, features, language, packing, quality, simhash, tokens, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,13 @@ def _vocabulary(name: str) -> str:
         return f.read()
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items and words found in every document."""
+    out = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return out.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four fifths of the ids."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -43,6 +50,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", held.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation, rendered for each of its participants."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
+
+
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 1024 byte-level tokens."""
     return packing.packed(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
