@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import chat, decontamination, features, language, packing, quality, simhash, tokens, topk
+from callscope.llm import chat, decontamination, features, language, line_dedup, packing, quality, simhash, suffixes, tokens, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +60,12 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
 
 
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, exactly or nearly."""
+    out = line_dedup.deduplicated(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id among its near copies."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
@@ -70,3 +76,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), topk.quantized(F.col("embedding")).alias("v"))
     out = topk.top_k(vectors, vectors.where("id % 20 = 0"), 20)
     return out.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once."""
+    out = suffixes.without_repeats(_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
