@@ -161,14 +161,15 @@ def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     places = wanted.groupBy(F.col("one.doc_id").alias("d"), F.col("one.digest").alias("g")).agg(
         F.collect_list(F.struct("one.start", "one.size", "anchor", "body", "crowded")).alias("places")
     )
-    rows = docs.join(places, docs.doc_id.eqNullSafe(F.col("d")) & (docs.digest == F.col("g"))).select("text", "places")
+    columns = [F.col("places")[c].alias(c) for c in ("start", "size", "anchor", "body", "crowded")]
+    rows = docs.join(places, docs.doc_id.eqNullSafe(F.col("d")) & (docs.digest == F.col("g"))).select("text", *columns)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for text, places in zip(b["text"], b["places"]):
+            for text, start, size, *names in b.itertuples(index=False, name=None):
                 raw = _bytes(text)
-                out = [(p["anchor"], p["body"], p["crowded"], raw[p["start"] : p["start"] + p["size"]]) for p in places]
-                yield pd.DataFrame(out, columns=["anchor", "body", "crowded", "bytes"])
+                parts = [raw[i : i + n] for i, n in zip(start.tolist(), size.tolist())]
+                yield pd.DataFrame(dict(zip(("anchor", "body", "crowded"), names)) | {"bytes": parts})
 
     return rows.mapInPandas(read, "anchor long, body long, crowded boolean, bytes binary")
 
@@ -227,10 +228,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
     segments = _segments(docs)
     kinds = segments.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "digest", "start", "size")).alias("one"))
-    groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1")
-    kinds = reuse(kinds.join(groups, "anchor").select("anchor", "body", "n", "one", "kinds", (F.col("kinds") > CROWD).alias("crowded")))
+    groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all"), F.min("n").alias("least"))
+    groups = groups.where("all > 1")
+    kinds = reuse(kinds.join(groups, "anchor").select("anchor", "body", "n", "one", ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open"), (F.col("kinds") > CROWD).alias("crowded")))
     whole = kinds.where("n > 1").select("anchor", "body", F.lit(0).alias("low"), F.col("one.size").alias("high"))
-    part = _compared(_contents(docs, kinds.where("kinds > 1"))).join(whole, ["anchor", "body"], "left_anti")
+    part = _compared(reuse(_contents(docs, kinds.where("open")))).join(whole, ["anchor", "body"], "left_anti")
     marks = whole.union(part).groupBy("anchor", "body").agg(F.collect_list(F.struct("low", "high")).alias("marks"))
     hits = segments.select("doc_id", "digest", "start", "anchor", "body").join(marks, ["anchor", "body"])
     ranges = hits.groupBy(F.col("doc_id").alias("d"), F.col("digest").alias("g")).agg(F.collect_list(F.struct("start", "marks")).alias("ranges"))
