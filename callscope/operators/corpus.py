@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.docs import version_key
+from callscope.operators.chunks import chunk_by_heading
 from callscope.operators.kb import STATUSES
 from callscope.operators.retrieval import knn_top_k
 
@@ -241,35 +242,43 @@ def rerank(hits: DataFrame, docs: DataFrame, k_in: int = 10, k_out: int = 3, wei
 
 
 def context_for_call(topics: DataFrame, active: DataFrame, k: int = 3, min_score: float = 0.3, max_chars: int = 8000) -> DataFrame:
-    """Per call: retrieve for each topic, keep each document once at its best score, pack snippets and cite them.
+    """Per call: retrieve sections for each topic, keep each document's best one, pack them in full and cite them.
 
     Hits are ordered by score desc, doc_id asc; packing keeps the longest
     prefix that fits ``max_chars`` (stopping at the first hit that does not).
     """
-    hits = knn_top_k(topics.select(F.col("topic").alias("query_text")).distinct(), active, k=k, min_score=min_score)
-    docs = active.select("doc_id", "version", "title", F.substring("body", 1, SNIPPET_CHARS).alias("snippet"), section_of(F.col("body")).alias("section"))
+    chunks = chunk_by_heading(active).join(active.select("doc_id", "title"), "doc_id")
+    units = chunks.select(F.col("chunk_id").alias("doc_id"), F.col("text").alias("body"))
+    hits = knn_top_k(topics.select(F.col("topic").alias("query_text")).distinct(), units, k=k, min_score=min_score)
+    found = hits.select(F.col("query_text").alias("topic"), F.col("doc_id").alias("chunk_id"), "score").join(chunks, "chunk_id")
+    best = F.struct("score", "chunk_id")
     per = (
-        topics.join(hits.withColumnRenamed("query_text", "topic"), "topic")
+        topics.join(found, "topic")
         .groupBy("conversation_id", "doc_id")
-        .agg(F.max("score").alias("score"))
-        .join(docs, "doc_id")
+        .agg(F.max("score").alias("score"), F.max_by(F.struct("version", "title", "heading_path", "text"), best).alias("_c"))
+        .select("conversation_id", "doc_id", "score", "_c.*")
+    )
+    cite = citation_text(F.col("doc_id"), F.col("version"), F.col("title"), F.col("heading_path"))
+    item = F.struct(
+        (-F.col("score")).alias("s"), F.col("doc_id").alias("doc_id"), F.col("version").alias("version"), F.col("text").alias("snippet"), cite.alias("citation")
     )
-    cite = citation_text(F.col("doc_id"), F.col("version"), F.col("title"), F.col("section"))
-    item = F.struct((-F.col("score")).alias("s"), F.col("doc_id").alias("doc_id"), F.col("snippet").alias("snippet"), cite.alias("citation"))
     g = per.groupBy("conversation_id").agg(F.array_sort(F.collect_list(item)).alias("_h"))
-    init = F.struct(F.array().cast("array<string>").alias("cites"), F.lit("").alias("text"), F.lit(False).alias("stop"))
+    init = F.struct(F.array().cast("array<string>").alias("cites"), F.array().cast("array<struct<doc_id:string,version:string>>").alias("used"), F.lit("").alias("text"), F.lit(False).alias("stop"))
 
     def step(acc, x):
         piece = F.concat(F.lit("["), x.getField("citation"), F.lit("] "), F.coalesce(x.getField("snippet"), F.lit("")), F.lit("\n"))
         fits = ~acc.getField("stop") & ((F.length(acc.getField("text")) + F.length(piece)) <= max_chars)
         return F.struct(
             F.when(fits, F.concat(acc.getField("cites"), F.array(x.getField("citation")))).otherwise(acc.getField("cites")).alias("cites"),
+            F.when(fits, F.concat(acc.getField("used"), F.array(F.struct(x.getField("doc_id").alias("doc_id"), x.getField("version").alias("version")))))
+            .otherwise(acc.getField("used"))
+            .alias("used"),
             F.when(fits, F.concat(acc.getField("text"), piece)).otherwise(acc.getField("text")).alias("text"),
             (acc.getField("stop") | ~fits).alias("stop"),
         )
 
     packed = g.select("conversation_id", F.aggregate("_h", init, step).alias("_p"))
-    return packed.select("conversation_id", F.col("_p.text").alias("context"), F.col("_p.cites").alias("citations"))
+    return packed.select("conversation_id", F.col("_p.text").alias("context"), F.col("_p.cites").alias("citations"), F.col("_p.used").alias("used_docs"))
 
 
 def policy_fallback(calls: DataFrame, context: DataFrame, use_fallback: bool = True, default_text: str = DEFAULT_POLICY) -> DataFrame:

@@ -27,7 +27,7 @@ def call_text(transcripts_latest: DataFrame) -> DataFrame:
     )
 
 
-def topic_model(texts: DataFrame, k: int = 6, vocab: int = 2000, max_iter: int = 20, seed: int = 7, top_terms: int = 3):
+def topic_model(texts: DataFrame, k: int = 6, max_iter: int = 20, seed: int = 7, top_terms: int = 3):
     """Fit LDA and return (per-call topics, weekly topic shares, topic labels).
 
     Per call: primary_topic, primary_confidence, secondary_topic,
@@ -36,16 +36,13 @@ def topic_model(texts: DataFrame, k: int = 6, vocab: int = 2000, max_iter: int =
     tok = RegexTokenizer(inputCol="text", outputCol="_tok", pattern="[^a-z']+", toLowercase=True, minTokenLength=3)
     sw = StopWordsRemover(inputCol="_tok", outputCol="_words")
     words = sw.transform(tok.transform(texts))
-    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab, minDF=2.0).fit(words)
+    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=1 << 30, minDF=2.0).fit(words)
     # The fit makes one pass per iteration: materialise the term counts once (a reliable checkpoint in the
     # shared folder) instead of re-tokenising every transcript on every pass.
     tf = reuse(cv.transform(words).select("conversation_id", "started_at", "_tf"))
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist", optimizer="online").fit(tf)
-    vocab_arr = F.array(*[F.lit(w) for w in cv.vocabulary])
-    labels = lda.describeTopics(top_terms).select(
-        F.col("topic").cast("bigint").alias("topic"),
-        F.array_join(F.transform("termIndices", lambda i: F.get(vocab_arr, i)), " ").alias("label"),
-    )
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="_tf", topicDistributionCol="_dist", optimizer="online", subsamplingRate=1.0).fit(tf)
+    terms = [(r.topic, " ".join(cv.vocabulary[i] for i in r.termIndices)) for r in lda.describeTopics(top_terms).collect()]
+    labels = texts.sparkSession.createDataFrame(terms, "topic bigint, label string")
     dist = lda.transform(tf).select("conversation_id", "started_at", vector_to_array("_dist").alias("_d"))
     ranked = F.array_sort(F.transform("_d", lambda p, i: F.struct((-p).alias("np"), i.cast("bigint").alias("topic"))))
     per_call = dist.select(
@@ -58,8 +55,10 @@ def topic_model(texts: DataFrame, k: int = 6, vocab: int = 2000, max_iter: int =
     )
     counts = per_call.groupBy("week_start", F.col("primary_topic").alias("topic")).agg(F.count(F.lit(1)).alias("calls"))
     w = Window.partitionBy("week_start")
-    prev = Window.partitionBy("topic").orderBy("week_start")
-    weekly = counts.withColumn("share", F.col("calls") / F.sum("calls").over(w)).withColumn(
-        "share_change", F.col("share") - F.lag("share").over(prev)
-    )
+    weekly = counts.withColumn("share", F.col("calls") / F.sum("calls").over(w))
+    # the calendar week before; a topic without calls there had a share of zero if the week had any calls
+    before = weekly.select(F.date_add("week_start", 7).alias("week_start"), "topic", F.col("share").alias("_was"))
+    weeks = counts.select(F.date_add("week_start", 7).alias("week_start"), F.lit(0.0).alias("_none")).distinct()
+    weekly = weekly.join(before, ["week_start", "topic"], "left").join(weeks, "week_start", "left")
+    weekly = weekly.withColumn("share_change", F.col("share") - F.coalesce("_was", "_none")).drop("_was", "_none")
     return per_call, weekly.join(labels, "topic", "left"), labels

@@ -64,7 +64,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
         }
     )
     df = df.withColumn("errors", document_errors())
-    return df.withColumn("valid", F.size("errors") == 0).drop("_fm", "_pairs")
+    # a missing successor is reported but keeps no document out
+    return df.withColumn("valid", F.size(F.array_remove("errors", "superseded_without_successor")) == 0).drop("_fm", "_pairs")
 
 
 def _missing(c: str) -> Column:

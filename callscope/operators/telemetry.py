@@ -100,7 +100,8 @@ def empty_metrics(spark: SparkSession) -> DataFrame:
 def approx_latency_percentiles(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p95/p99 per (day, component) for logs too large for exact ranks."""
     lines = distinct_lines(logs, ["logged_at", "request_id", "component", "duration_ms"]).withColumn("day", F.to_date("logged_at"))
-    p = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
+    # the hair above each share makes a rank that falls between two rows round up, as the exact ranks do
+    p = F.percentile_approx("duration_ms", [q + 1e-9 for q in (0.5, 0.95, 0.99)], accuracy)
     return lines.groupBy("day", "component").agg(p.alias("_p")).select(
         "day",
         "component",

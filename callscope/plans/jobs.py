@@ -448,7 +448,7 @@ def _topics(t: Tables, hits: DataFrame | None = None) -> DataFrame:
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "call_outcome"])
     rules = t.phrase_rules.select("rule_id", "display_name")
     matcher_hits = hits.filter(~F.col("negated")).join(rules, "rule_id")
-    return co.topics_for_call(calls, insights, meta, matcher_hits)
+    return co.topics_for_call(calls, insights, meta, matcher_hits, kb.active_docs(_docs(t)))
 
 
 def topics_for_call(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +478,14 @@ def topic_model(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     texts = dr.call_text(ik.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"]))
     per_call, weekly, labels = dr.topic_model(texts)
-    return per_call.join(labels.withColumnRenamed("topic", "primary_topic").withColumnRenamed("label", "primary_label"), "primary_topic", "left")
+    shares = weekly.select(
+        "week_start",
+        F.col("topic").alias("primary_topic"),
+        F.col("label").alias("primary_label"),
+        F.col("share").alias("week_share"),
+        F.col("share_change").alias("week_share_change"),
+    )
+    return per_call.join(shares, ["week_start", "primary_topic"], "left")
 
 
 # --- agent insights ----------------------------------------------------------------
@@ -822,7 +829,7 @@ def category_topics(spark: SparkSession, root: str) -> DataFrame:
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line"]).select(
         "conversation_id", F.lit("business_line").alias("source"), F.col("business_line").alias("key")
     )
-    return co.topic_lookup(hits.unionByName(meta), co.topic_map(spark))
+    return co.topic_lookup(hits.unionByName(meta), co.topic_map(t.phrase_rules, kb.active_docs(_docs(t))))
 
 
 def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:

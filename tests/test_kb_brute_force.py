@@ -72,7 +72,7 @@ def test_kb_jobs_match_python(spark, sf001):
     ingest = {}
     for (s, p), r in md.items():
         f = _parse(r.content)
-        if s == latest and not _errors(f):
+        if s == latest and not set(_errors(f)) - {"superseded_without_successor"}:
             u = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{p}:{f['version']}"))
             ingest[u] = (p, f["doc_id"], f["version"], f["doc_type"], f["status"], f["title"], hashlib.sha256(r.content.encode("utf-8")).hexdigest())
     got = {r.uuid: (r.file_path, r.doc_id, r.version, r.doc_type, r.status, r.title, r.checksum) for r in jobs.kb_ingest(spark, sf001).collect()}
@@ -95,7 +95,7 @@ def _latest_valid(files):
     out = []
     for (s, p), r in md.items():
         f = _parse(r.content)
-        if s == latest and not _errors(f):
+        if s == latest and not set(_errors(f)) - {"superseded_without_successor"}:
             out.append((p, f))
     return out
 
