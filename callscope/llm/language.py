@@ -43,7 +43,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, dim: int = 16, epochs: int = 20,
     languages = sorted(set(labels.tolist()))
     if len(languages) < 2:
         return LanguageModel(languages or ["und"], np.zeros((counts.shape[1], max(len(languages), 1)), np.float32), np.zeros(max(len(languages), 1)), 0.0)
-    x = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    x = np.divide(counts, np.maximum(counts.sum(1, keepdims=True), 1), dtype=np.float32)
     y = np.searchsorted(languages, labels)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
