@@ -829,7 +829,9 @@ def category_topics(spark: SparkSession, root: str) -> DataFrame:
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line"]).select(
         "conversation_id", F.lit("business_line").alias("source"), F.col("business_line").alias("key")
     )
-    return co.topic_lookup(hits.unionByName(meta), co.topic_map(t.phrase_rules, kb.active_docs(_docs(t))))
+    docs = _docs(t)
+    active = docs.join(kb.active_docs(docs).select("file_path"), "file_path", "left_semi")
+    return co.topic_lookup(hits.unionByName(meta), co.topic_map(t.phrase_rules, active))
 
 
 def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:

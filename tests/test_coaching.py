@@ -72,3 +72,10 @@ def test_topic_is_named_by_its_first_source(spark):
         (4, "loans", "metadata"),
         (5, "payment extension", "transcript"),
     ]
+
+
+def test_category_topics_name_rules_and_documents_of_the_call(spark, sf001):
+    got = jobs.category_topics(spark, sf001).collect()
+    assert {r.source for r in got} == {"category", "business_line"}
+    named = {" ".join(r.display_name.lower().split()) for r in Tables(spark, sf001).phrase_rules.collect() if r.display_name}
+    assert {r.topic for r in got if r.source == "category"} <= named
