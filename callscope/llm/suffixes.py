@@ -4,13 +4,17 @@ Each string of ``LENGTH`` bytes is assigned to its anchor, the smallest hash of
 32 bytes within it, so equal strings have equal anchors wherever they lie. Runs
 of neighbouring strings with one anchor form a segment. Equal segments are
 counted; only where an anchor has several different segments are these
-compared, by the suffix array of their bytes. A text without repeats thus costs
-one pass, and no suffix array spans more than the segments of a few anchors.
+compared, by the suffix array of the bytes around the anchor that any two of
+them share. A text without repeats thus costs one pass, and no suffix array
+spans more than the segments of a few anchors.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -22,12 +26,14 @@ from callscope.session import reuse
 
 LENGTH = 200
 GRAM = 32
-#: Bytes of a text that are hashed at once.
-PIECE = 1 << 22
+#: Bytes that are hashed at once.
+PIECE = 1 << 16
 #: Different segments of an anchor up to which a suffix array compares them; beyond it their strings are counted by hash.
 CROWD = 1000
 #: Segments in one suffix array, unless one anchor has more.
 TOGETHER = 200
+#: Neighbouring strings of a crowded anchor's segment that are counted as one, as long as they can be.
+STRETCH = 13
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
@@ -116,11 +122,11 @@ def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(found[e - len(s) - 1 : e]) for s, e in zip(segments, ends)]
 
 
-def anchors(raw: bytes) -> Iterator[tuple[int, int, int]]:
-    """(first start, last start, anchor) of every run of strings in ``raw`` with the same anchor."""
-    step = PIECE - LENGTH + 1
-    for base in range(0, max(len(raw) - LENGTH + 1, 0), step):
-        h = np.frombuffer(raw[base : base + PIECE], np.uint8).astype(np.uint64) + np.uint64(1)
+def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First start, last start, place of the anchor and anchor of every run of strings in ``raw`` with the same anchor."""
+    firsts, places, keys, before = [], [], [], -1
+    for base in range(0, len(raw) - LENGTH + 1, PIECE - LENGTH + 1):
+        h = np.frombuffer(raw, np.uint8, min(PIECE, len(raw) - base), base).astype(np.uint64) + np.uint64(1)
         for n in (1, 2, 4, 8, 16):
             h = h[:-n] * np.uint64(0x9E3779B97F4A7C15 + 2 * n) + (h[n:] ^ (h[n:] >> np.uint64(29)))
         place = np.uint64(PIECE - 1)
@@ -131,9 +137,40 @@ def anchors(raw: bytes) -> Iterator[tuple[int, int, int]]:
             m = np.minimum(m[:-by], m[by:])
             width += by
         at = (m & place).astype(np.int64)
-        first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        last = np.r_[first[1:], len(at)] - 1
-        yield from zip((first + base).tolist(), (last + base).tolist(), h[at[first]].view(np.int64).tolist())
+        first = np.flatnonzero(np.diff(at, prepend=before - base))
+        firsts.append(first + base)
+        places.append(at[first] + base)
+        keys.append(h[at[first]].view(np.int64))
+        before = int(at[-1]) + base
+    if not firsts:
+        return (np.zeros(0, np.int64),) * 4
+    first = np.concatenate(firsts)
+    return first, np.append(first[1:] - 1, len(raw) - LENGTH), np.concatenate(places), np.concatenate(keys)
+
+
+def segments_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Text number, start, size, anchor's offset, anchor and hash of the bytes of every segment of ``texts``.
+
+    The texts are hashed as one, as most are short; a run of strings that
+    reach over the end of a text is cut to those that do not. It never has
+    strings of two texts, since all of them cover the same anchor.
+    """
+    some = np.array([i for i, t in enumerate(texts) if len(t) >= LENGTH], np.int64)
+    raw = b"".join(texts[i] for i in some)
+    ends = np.cumsum([len(texts[i]) for i in some], dtype=np.int64)
+    first, last, place, key = anchors(raw)
+    owner = np.searchsorted(ends, first, side="right")
+    over = first > ends[owner] - LENGTH if len(ends) else np.zeros(0, bool)
+    first = np.where(over, ends[owner] if len(ends) else 0, first)
+    owner = owner + over
+    inside = owner < len(ends)
+    first, last, place, key, owner = (x[inside] for x in (first, last, place, key, owner))
+    last = np.minimum(last, ends[owner] - LENGTH) if len(ends) else last
+    first, last, place, key, owner = (x[first <= last] for x in (first, last, place, key, owner))
+    stops = last + LENGTH
+    body = np.fromiter((xxhash.xxh3_64_intdigest(raw[i:j]) for i, j in zip(first.tolist(), stops.tolist())), np.uint64, len(first))
+    begins = np.append(0, ends)[owner]
+    return some[owner], first - begins, stops - first, place - first, key, body.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -141,27 +178,29 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _segments(docs: DataFrame) -> DataFrame:
-    """Every segment of every document: its anchor, place, size and the hash of its bytes."""
+    """Every segment of every document: its place and size, its anchor and where that lies in it, and the hash of its bytes."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = lambda b: xxhash.xxh3_64_intdigest(b) - (1 << 63)
         for b in batches:
-            for at in range(0, len(b), 500):
-                rows = []
-                for doc, own, text in b.iloc[at : at + 500][["doc_id", "digest", "text"]].itertuples(index=False, name=None):
-                    raw = _bytes(text)
-                    rows += [(doc, own, i, j - i + LENGTH, a, digest(raw[i : j + LENGTH])) for i, j, a in anchors(raw)]
-                yield pd.DataFrame(rows, columns=["doc_id", "digest", "start", "size", "anchor", "body"])
+            texts = [_bytes(t) for t in b["text"]]
+            low = size = 0
+            for high, t in enumerate(texts, 1):
+                size += len(t)
+                if size >= 1 << 20 or high == len(texts):
+                    row, *columns = segments_of(texts[low:high])
+                    names = b[["doc_id", "digest"]].iloc[low + row].reset_index(drop=True)
+                    yield names.assign(**dict(zip(("start", "size", "mid", "anchor", "body"), columns)))
+                    low, size = high, 0
 
-    return docs.mapInPandas(cut, "doc_id long, digest long, start long, size int, anchor long, body long")
+    return docs.mapInPandas(cut, "doc_id long, digest long, start long, size int, mid int, anchor long, body long")
 
 
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes of one example of every wanted segment."""
     places = wanted.groupBy(F.col("one.doc_id").alias("d"), F.col("one.digest").alias("g")).agg(
-        F.collect_list(F.struct("one.start", "one.size", "anchor", "body", "crowded")).alias("places")
+        F.collect_list(F.struct("one.start", "one.size", "one.mid", "anchor", "body", "crowded")).alias("places")
     )
-    columns = [F.col("places")[c].alias(c) for c in ("start", "size", "anchor", "body", "crowded")]
+    columns = [F.col("places")[c].alias(c) for c in ("start", "size", "mid", "anchor", "body", "crowded")]
     rows = docs.join(places, docs.doc_id.eqNullSafe(F.col("d")) & (docs.digest == F.col("g"))).select("text", *columns)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,9 +208,9 @@ def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for text, start, size, *names in b.itertuples(index=False, name=None):
                 raw = _bytes(text)
                 parts = [raw[i : i + n] for i, n in zip(start.tolist(), size.tolist())]
-                yield pd.DataFrame(dict(zip(("anchor", "body", "crowded"), names)) | {"bytes": parts})
+                yield pd.DataFrame(dict(zip(("mid", "anchor", "body", "crowded"), names)) | {"bytes": parts})
 
-    return rows.mapInPandas(read, "anchor long, body long, crowded boolean, bytes binary")
+    return rows.mapInPandas(read, "mid int, anchor long, body long, crowded boolean, bytes binary")
 
 
 def _runs(anchor: int, body: int, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -180,39 +219,88 @@ def _runs(anchor: int, body: int, starts: np.ndarray) -> Iterator[tuple[int, int
             yield anchor, body, int(part[0]), int(part[-1]) + LENGTH
 
 
+def common_parts(segments: list[tuple[int, bytes]]) -> list[tuple[int, int]]:
+    """For each (anchor's offset, bytes) the range around the anchor that may be in another one too.
+
+    Equal strings have their anchor at the same place, so a string that occurs
+    twice reaches no further to either side than the longest agreement there,
+    which sorting brings next to each other.
+    """
+    reach = []
+    for side in ([s[:m][::-1] for m, s in segments], [s[m:] for m, s in segments]):
+        most = [0] * len(side)
+        order = sorted(range(len(side)), key=side.__getitem__)
+        for i, j in zip(order, order[1:]):
+            n = len(commonprefix((side[i], side[j])))
+            most[i], most[j] = max(most[i], n), max(most[j], n)
+        reach.append(most)
+    return [(m - a, m + b) for (m, _), a, b in zip(segments, *reach)]
+
+
 def _compared(contents: DataFrame) -> DataFrame:
     """The byte ranges of segments that other segments of their anchor hold too."""
     columns = ["anchor", "body", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[int, int, bytes]] = []
-
-        def done() -> pd.DataFrame:
-            found = repeated_starts([x[2] for x in held])
-            return pd.DataFrame([r for (a, b, _), f in zip(held, found) for r in _runs(a, b, f)], columns=columns)
-
-        for b in batches:
-            for row in b[["anchor", "body", "bytes"]].itertuples(index=False, name=None):
-                if len(held) >= TOGETHER and row[0] != held[-1][0]:  # an anchor's segments stay together
-                    yield done()
-                    held.clear()
-                held.append(row)
+        held: list[tuple[int, int, int, bytes]] = []  # of one suffix array: anchor, body, offset and the part to compare
+        rows = (r for b in batches for r in b[["anchor", "body", "mid", "bytes"]].itertuples(index=False, name=None))
+        for anchor, same in groupby(rows, lambda r: r[0]):
+            group = list(same)
+            for (_, body, _, raw), (low, high) in zip(group, common_parts([r[2:] for r in group])):
+                if high - low >= LENGTH:
+                    held.append((anchor, body, low, raw[low:high]))
+            if len(held) >= TOGETHER:
+                yield found(held)
+                held = []
         if held:
-            yield done()
+            yield found(held)
+
+    def found(held: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+        times = Counter(part for *_, part in held)
+        parts = [p for p, n in times.items() for _ in range(min(n, 2))]  # two copies tell as much as many
+        starts = dict(zip(parts, repeated_starts(parts)))
+        return pd.DataFrame([r for a, b, low, part in held for r in _runs(a, b, starts[part] + low)], columns=columns)
 
     near = contents.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
-    out = near.mapInPandas(compare, "anchor long, body long, low int, high int")
+    return near.mapInPandas(compare, "anchor long, body long, low int, high int").union(_counted(contents.where("crowded")))
+
+
+def _counted(contents: DataFrame) -> DataFrame:
+    """The same ranges for anchors with any number of segments, by counting hashes.
+
+    Neighbouring strings are counted as one stretch first. Only stretches whose
+    common bytes occur in a different stretch too are split into their strings.
+    """
+    key = xxhash.xxh3_128_digest
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for a, body, mid, raw in b[["anchor", "body", "mid", "bytes"]].itertuples(index=False, name=None):
+                low, end = 0, len(raw) - LENGTH + 1
+                while low < end:  # stretches end at the same distances from the anchor in all segments
+                    last = mid - (mid - low) // STRETCH * STRETCH
+                    high = min(last + 1, end)
+                    core = raw[last : last - STRETCH + 1 + LENGTH]
+                    rows.append((a, body, low, high - 1 + LENGTH, key(core), key(raw[low : high - 1 + LENGTH])))
+                    low = high
+            yield pd.DataFrame(rows, columns=["anchor", "body", "low", "high", "core", "whole"])
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for a, body, raw in b[["anchor", "body", "bytes"]].itertuples(index=False, name=None):
-                n = range(len(raw) - LENGTH + 1)
-                keys = [xxhash.xxh3_128_digest(raw[i : i + LENGTH]) for i in n]
-                yield pd.DataFrame({"anchor": a, "body": body, "low": n, "string": keys})
+            for a, body, low, high, raw in b[["anchor", "body", "low", "high", "bytes"]].itertuples(index=False, name=None):
+                n = range(low, high - LENGTH + 1)
+                yield pd.DataFrame({"anchor": a, "body": body, "low": n, "string": [key(raw[i : i + LENGTH]) for i in n]})
 
-    each = contents.where("crowded").mapInPandas(strings, "anchor long, body long, low int, string binary")
-    often = each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    return out.union(each.join(often, "string").select("anchor", "body", "low", (F.col("low") + LENGTH).alias("high")))
+    place = ["anchor", "body", "low", "high"]
+    each = contents.mapInPandas(stretches, "anchor long, body long, low int, high int, core binary, whole binary")
+    kinds = reuse(each.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one")))
+    full = each.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select(place)
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    open_ = kinds.join(mixed, "core", "left_semi").select("one.*")
+    single = contents.join(open_, ["anchor", "body"]).mapInPandas(strings, "anchor long, body long, low int, string binary")
+    often = single.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return full.union(single.join(often, "string").select("anchor", "body", "low", (F.col("low") + LENGTH).alias("high")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -227,7 +315,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
     segments = _segments(docs)
-    kinds = segments.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "digest", "start", "size")).alias("one"))
+    kinds = segments.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "digest", "start", "size", "mid")).alias("one"))
     groups = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all"), F.min("n").alias("least"))
     groups = groups.where("all > 1")
     kinds = reuse(kinds.join(groups, "anchor").select("anchor", "body", "n", "one", ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open"), (F.col("kinds") > CROWD).alias("crowded")))

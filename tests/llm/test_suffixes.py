@@ -41,3 +41,14 @@ def test_removal_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "CROWD", 2)  # most anchors now take the way of crowded ones
     assert read() == want
     assert suffixes.without_repeats(frame.limit(0)).count() == 0
+
+
+def test_segments_do_not_depend_on_the_texts_beside_them(monkeypatch):
+    r = random.Random(6)
+    texts = [bytes(r.choice(b"abcd ") for _ in range(n)) for n in (0, 199, 200, 201, 5000, 3, 30000, 450)] + [b"z" * 900]
+    alone = [(i, *map(int, row)) for i, t in enumerate(texts) for _, *row in zip(*suffixes.segments_of([t]))]
+    rows = lambda: [tuple(map(int, row)) for row in zip(*suffixes.segments_of(texts))]
+    assert rows() == alone
+    monkeypatch.setattr(suffixes, "PIECE", 1 << 12)
+    covered = [s + j for i, s, size, *_ in rows() if i == 6 for j in range(size - suffixes.LENGTH + 1)]
+    assert covered == list(range(30000 - suffixes.LENGTH + 1))  # every string lies in one segment
