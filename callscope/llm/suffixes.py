@@ -31,7 +31,7 @@ PIECE = 1 << 16
 #: Different segments of an anchor up to which a suffix array compares them; beyond it their strings are counted by hash.
 CROWD = 1000
 #: Segments in one suffix array, unless one anchor has more.
-TOGETHER = 200
+TOGETHER = 25
 #: Neighbouring strings of a crowded anchor's segment that are counted as one, as long as they can be.
 STRETCH = 13
 
@@ -204,11 +204,19 @@ def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     rows = docs.join(places, docs.doc_id.eqNullSafe(F.col("d")) & (docs.digest == F.col("g"))).select("text", *columns)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["mid", "anchor", "body", "crowded"]
         for b in batches:
-            for text, start, size, *names in b.itertuples(index=False, name=None):
+            held: list[list[np.ndarray]] = []
+            parts: list[bytes] = []
+            for text, start, size, *values in b.itertuples(index=False, name=None):
                 raw = _bytes(text)
-                parts = [raw[i : i + n] for i, n in zip(start.tolist(), size.tolist())]
-                yield pd.DataFrame(dict(zip(("mid", "anchor", "body", "crowded"), names)) | {"bytes": parts})
+                parts += [raw[i : i + n] for i, n in zip(start.tolist(), size.tolist())]
+                held.append(values)
+                if len(parts) >= 10000:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))) | {"bytes": parts})
+                    held, parts = [], []
+            if parts:
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))) | {"bytes": parts})
 
     return rows.mapInPandas(read, "mid int, anchor long, body long, crowded boolean, bytes binary")
 
@@ -288,9 +296,9 @@ def _counted(contents: DataFrame) -> DataFrame:
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for a, body, low, high, raw in b[["anchor", "body", "low", "high", "bytes"]].itertuples(index=False, name=None):
-                n = range(low, high - LENGTH + 1)
-                yield pd.DataFrame({"anchor": a, "body": body, "low": n, "string": [key(raw[i : i + LENGTH]) for i in n]})
+            rows = b[["anchor", "body", "low", "high", "bytes"]].itertuples(index=False, name=None)
+            each = [(a, body, i, key(raw[i : i + LENGTH])) for a, body, low, high, raw in rows for i in range(low, high - LENGTH + 1)]
+            yield pd.DataFrame(each, columns=["anchor", "body", "low", "string"])
 
     place = ["anchor", "body", "low", "high"]
     each = contents.mapInPandas(stretches, "anchor long, body long, low int, high int, core binary, whole binary")
@@ -321,7 +329,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kinds = reuse(kinds.join(groups, "anchor").select("anchor", "body", "n", "one", ((F.col("kinds") > 1) & (F.col("least") == 1)).alias("open"), (F.col("kinds") > CROWD).alias("crowded")))
     whole = kinds.where("n > 1").select("anchor", "body", F.lit(0).alias("low"), F.col("one.size").alias("high"))
     part = _compared(reuse(_contents(docs, kinds.where("open")))).join(whole, ["anchor", "body"], "left_anti")
-    marks = whole.union(part).groupBy("anchor", "body").agg(F.collect_list(F.struct("low", "high")).alias("marks"))
+    # written first, so that the join can split a segment that very many documents hold
+    marks = reuse(whole.union(part).groupBy("anchor", "body").agg(F.collect_list(F.struct("low", "high")).alias("marks")))
     hits = segments.select("doc_id", "digest", "start", "anchor", "body").join(marks, ["anchor", "body"])
     ranges = hits.groupBy(F.col("doc_id").alias("d"), F.col("digest").alias("g")).agg(F.collect_list(F.struct("start", "marks")).alias("ranges"))
     rows = docs.join(ranges, docs.doc_id.eqNullSafe(F.col("d")) & (F.col("digest") == F.col("g")), "left").select("doc_id", "text", "ranges")
