@@ -1,11 +1,9 @@
 """Conversation enrichment: phrase hits, risk flags, disclosures, sentiment and topics.
 
-Turns come from the valid transcript of each conversation. The phrase
-dictionary is a small reference table; while it stays under a checked size
-it is broadcast and matched against every turn in one pass. Larger
-dictionaries are matched by an equi-join on the phrase's leading q-gram
-(every q-gram of every turn on the other side), then verified, so no step
-pairs every turn with every phrase.
+Turns come from the valid transcript of each conversation. Phrases occur
+anywhere in a turn, inside words too, so every turn is searched for every
+phrase of the dictionary; Spark broadcasts the dictionary while it is small
+and splits both sides when it is not.
 """
 
 from __future__ import annotations
@@ -47,84 +45,38 @@ def _rule_columns(rules: DataFrame) -> DataFrame:
     )
 
 
-def _occurs(text: Column, phrase: Column, case_sensitive: Column) -> Column:
-    return F.when(case_sensitive, F.contains(text, phrase)).otherwise(F.contains(F.lower(text), F.lower(phrase)))
-
-
 def _role_ok(speaker: Column, role: Column) -> Column:
     return role.isNull() | (role == speaker)
 
 
-# Dictionaries up to this many rules are broadcast to every task.
-BROADCAST_RULES = 5000
-# Leading q-gram length used to equi-join turns with a large dictionary.
-QGRAM = 4
-
-
-def _hits_broadcast(turns: DataFrame, rules: DataFrame) -> DataFrame:
-    r = F.broadcast(rules)
-    cond = _role_ok(turns["speaker"], r["speaker_role"]) & (
-        _occurs(turns["text"], r["phrase"], r["case_sensitive"]) != r["negated"]
-    )
-    return turns.join(r, cond, "inner")
-
-
-def _hits_qgram(turns: DataFrame, rules: DataFrame) -> DataFrame:
-    """Non-negated rules with phrases of at least QGRAM characters, via a q-gram equi-join."""
-    r = rules.withColumn("_fold", F.when(F.col("case_sensitive"), F.col("phrase")).otherwise(F.lower("phrase"))).withColumn(
-        "_gram", F.substring("_fold", 1, QGRAM)
-    )
-    grams = []
-    for cs in (True, False):
-        fold = F.col("text") if cs else F.lower("text")
-        g = turns.select(
-            *TURN_COLUMNS,
-            F.lit(cs).alias("_cs"),
-            F.explode(
-                F.array_distinct(
-                    F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(fold) - QGRAM + 1, F.lit(1))),
-                        lambda i: F.substring(fold, i, QGRAM),
-                    )
-                )
-            ).alias("_gram"),
-        )
-        grams.append(g)
-    g = grams[0].unionByName(grams[1])
-    j = g.join(r, (g["_gram"] == r["_gram"]) & (g["_cs"] == r["case_sensitive"]))
-    j = j.filter(_role_ok(F.col("speaker"), F.col("speaker_role")) & _occurs(F.col("text"), F.col("phrase"), F.col("case_sensitive")))
-    return j.drop("_gram", "_fold", "_cs")
-
-
-def phrase_match(turns: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_RULES) -> DataFrame:
+def phrase_match(turns: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (conversation, rule, turn) where the rule hits the turn.
 
     A rule hits when its speaker role is null or equals the turn's speaker
     and its phrase occurs in the text (exact case for case-sensitive rules,
     lower-cased both sides otherwise); a negated rule hits when the phrase
-    does not occur.
+    does not occur. Where a rule id has several entries, the first that hits
+    gives the row.
     """
-    rules = _rule_columns(rules)
-    n_rules = rules.count()
-    if n_rules <= broadcast_limit:
-        hits = _hits_broadcast(turns, rules)
-    else:
-        long_pos = ~F.col("negated") & (F.length("phrase") >= QGRAM)
-        small = rules.filter(~long_pos)
-        if small.count() > broadcast_limit:
-            raise ValueError("too many negated or very short phrases to broadcast")
-        hits = _hits_broadcast(turns, small).unionByName(_hits_qgram(turns, rules.filter(long_pos)))
+    r = _rule_columns(rules)
+    fold = F.when(F.col("case_sensitive"), F.col("phrase")).otherwise(F.lower("phrase"))
+    entry = F.struct("matcher_id", "category", "phrase", "negated", "case_sensitive", "speaker_role", fold.alias("fold"))
+    r = r.groupBy("rule_id").agg(F.array_sort(F.collect_set(entry)).alias("entries"))
+    t = turns.select(*TURN_COLUMNS, F.lower("text").alias("_low"))
+
+    def hit(e: Column) -> Column:
+        found = F.when(e["case_sensitive"], F.contains("text", e["fold"])).otherwise(F.contains("_low", e["fold"]))
+        return _role_ok(F.col("speaker"), e["speaker_role"]) & (found != e["negated"])
+
+    hits = t.join(r, F.exists("entries", hit)).withColumn("_e", F.get(F.filter("entries", hit), F.lit(0)))
     return hits.select(
         "conversation_id",
         "rule_id",
-        "matcher_id",
-        "category",
-        "phrase",
-        "negated",
+        *(F.col("_e")[c].alias(c) for c in ("matcher_id", "category", "phrase", "negated")),
         "turn_index",
         "speaker",
         F.substring("text", 1, 200).alias("snippet"),
-    ).dropDuplicates(["conversation_id", "rule_id", "turn_index"])
+    )
 
 
 def phrase_match_rollup(hits: DataFrame) -> DataFrame:
@@ -183,27 +135,24 @@ def ci_flags(calls: DataFrame, hits: DataFrame) -> DataFrame:
     return j.select("conversation_id", F.array_sort(arr).alias("ci_flags")).withColumn("ci_flag_count", F.size("ci_flags").cast("bigint"))
 
 
-def required_disclosures(rules: DataFrame, limit: int = BROADCAST_RULES) -> list[str]:
-    """Distinct required disclosure phrases (non-negated, category disclosure) of the dictionary."""
-    d = rules.filter((F.col("category") == "disclosure") & ~F.coalesce(F.col("negated"), F.lit(False))).select("phrase").distinct()
-    rows = d.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("disclosure dictionary larger than the checked bound")
-    return sorted(r.phrase for r in rows if r.phrase is not None)
+def required_disclosures(rules: DataFrame) -> DataFrame:
+    """One row whose ``required`` lists the distinct disclosure phrases of the dictionary (non-negated, category disclosure)."""
+    d = rules.filter((F.col("category") == "disclosure") & ~F.coalesce(F.col("negated"), F.lit(False)))
+    return d.agg(F.array_sort(F.collect_set("phrase")).alias("required"))
 
 
-def disclosure_compliance(calls: DataFrame, hits: DataFrame, required: list[str]) -> DataFrame:
+def disclosure_compliance(calls: DataFrame, hits: DataFrame, required: DataFrame) -> DataFrame:
     """Per call: required disclosures said by the agent and missing ones, plus four coaching flags."""
     pos = hits.filter(~F.col("negated"))
     agent = F.col("speaker") == "AGENT"
-    req = F.array(*[F.lit(p) for p in required]) if required else F.array().cast("array<string>")
+    req = F.col("required")
     g = pos.groupBy("conversation_id").agg(
         F.collect_set(F.when((F.col("category") == "disclosure") & agent, F.col("phrase"))).alias("_said"),
         F.max((F.col("category") == "compliance") & agent).alias("_viol"),
         F.max((F.col("category") == "empathy") & agent).alias("_emp"),
         F.max((F.col("category") == "escalation") & (F.col("speaker") == "CUSTOMER")).alias("_esc"),
     )
-    j = calls.select("conversation_id").join(g, "conversation_id", "left")
+    j = calls.select("conversation_id").join(g, "conversation_id", "left").crossJoin(required)
     said = F.coalesce(F.col("_said"), F.array().cast("array<string>"))
     present = F.array_sort(F.array_intersect(req, said))
     missing = F.array_sort(F.array_except(req, said))

@@ -27,15 +27,16 @@ def knn_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, min_score: float
 
     ``queries`` has query_text; ``docs`` has doc_id and body. Ties in score
     are broken by doc_id ascending; documents under ``min_score`` are not
-    returned.
+    returned. The score depends on a query's letters alone, so queries with the
+    same letters are searched once.
     """
     d = docs.select("doc_id", letter_mask("body").alias("m"))
     # Number of blocks as a one-row aggregate joined into the plan: no separate job counts the corpus first.
     nb = d.agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size))).cast("bigint").alias("_blocks"))
     d = d.crossJoin(F.broadcast(nb)).withColumn("_b", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")))
     doc_blocks = d.groupBy("_b").agg(F.collect_list(F.struct("doc_id", "m")).alias("_docs"))
-    q = queries.select("query_text").filter(F.col("query_text").isNotNull()).distinct().withColumn("qm", letter_mask("query_text"))
-    q = q.crossJoin(F.broadcast(nb)).withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).drop("_blocks")
+    texts = queries.select("query_text").filter(F.col("query_text").isNotNull()).distinct().withColumn("qm", letter_mask("query_text"))
+    q = texts.select("qm").distinct().crossJoin(F.broadcast(nb)).withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).drop("_blocks")
     # Each block row holds at most block_size small masks; adaptive execution broadcasts the block side when it is small.
     j = q.join(doc_blocks, "_b")
     scored = F.transform(
@@ -43,9 +44,9 @@ def knn_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, min_score: float
         lambda x: F.struct((-mask_cosine(F.col("qm"), x.getField("m"))).alias("neg"), x.getField("doc_id").alias("doc_id")),
     )
     best = F.slice(F.array_sort(F.filter(scored, lambda s: -s.getField("neg") >= min_score)), 1, k)
-    per_block = j.select("query_text", best.alias("_top"))
-    merged = per_block.groupBy("query_text").agg(F.slice(F.array_sort(F.flatten(F.collect_list("_top"))), 1, k).alias("_top"))
-    ex = merged.select("query_text", F.posexplode("_top").alias("_p", "_h"))
+    per_block = j.select("qm", best.alias("_top"))
+    merged = per_block.groupBy("qm").agg(F.slice(F.array_sort(F.flatten(F.collect_list("_top"))), 1, k).alias("_top"))
+    ex = texts.join(merged, "qm").select("query_text", F.posexplode("_top").alias("_p", "_h"))
     return ex.select(
         "query_text",
         (F.col("_p") + 1).cast("bigint").alias("rank"),

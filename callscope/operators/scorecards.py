@@ -400,4 +400,6 @@ def stratified_sample(analyses: DataFrame, per_bucket: int = 5, per_special: int
     b = calls.withColumn("bucket", bucket).filter(F.col("bucket").isNotNull())
     w = Window.partitionBy("week_start", "bucket").orderBy(F.xxhash64(F.col("analysis_id"), F.lit(seed)), F.col("analysis_id"))
     cap = F.when(F.col("bucket").isin("extreme", "flagged"), F.lit(per_special)).otherwise(F.lit(per_bucket))
-    return b.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= cap).select("week_start", "bucket", "analysis_id")
+    # the constant bound lets every task drop rows before the shuffle
+    top = b.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= max(per_bucket, per_special))
+    return top.filter(F.col("_rk") <= cap).select("week_start", "bucket", "analysis_id")

@@ -60,13 +60,21 @@ def _brute_hits(turns, rules):
     return out
 
 
-def test_phrase_match_broadcast_and_qgram_agree_with_brute_force(spark):
+def test_phrase_match_agrees_with_brute_force_and_gives_one_row_a_rule(spark):
     turns, rules = _turns(spark), _rules(spark)
     want = _brute_hits(turns.collect(), rules.collect())
-    got_b = {(r.conversation_id, r.rule_id, r.turn_index) for r in enrich.phrase_match(turns, rules).collect()}
-    got_q = {(r.conversation_id, r.rule_id, r.turn_index) for r in enrich.phrase_match(turns, rules, broadcast_limit=1).collect()}
-    assert got_b == want
-    assert got_q == want
+    again = rules.union(rules).union(rules.withColumn("phrase", F.lit("never said by anyone")).where("not negated"))
+    for dictionary in (rules, again):
+        got = [(r.conversation_id, r.rule_id, r.turn_index) for r in enrich.phrase_match(turns, dictionary).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == want
+
+
+def test_queries_with_the_same_letters_find_the_same_documents(spark):
+    docs = spark.createDataFrame([("a", "abc"), ("b", "abcd"), ("c", "xyz")], "doc_id string, body string")
+    queries = spark.createDataFrame([("cab",), ("bac",), ("bac",), ("zz",), (None,)], "query_text string")
+    got = sorted((r.query_text, r["rank"], r.doc_id) for r in retrieval.knn_top_k(queries, docs).collect())
+    assert got == [("bac", 1, "a"), ("bac", 2, "b"), ("cab", 1, "a"), ("cab", 2, "b"), ("zz", 1, "c")]
 
 
 def test_ci_flags_and_disclosures(spark):
