@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -99,8 +98,8 @@ def packed(
     A document is its text's ids and then ``end_id``; a null text is empty, so
     every row, repeated ones and those with null ids included, has a token at
     least. ``start`` counts its document's ids before the piece and ``offset``
-    the ids before it in its sequence; ``ids_crc32`` is the checksum of its
-    little-endian 32-bit ids, ``doc_tokens`` its document's length.
+    the ids before it in its sequence; ``ids`` holds its
+    little-endian 32-bit ids, ``doc_tokens`` is its document's length.
     ``sequence_id`` is unique over all tasks.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -109,9 +108,9 @@ def packed(
     def window(ids: list, bodies: list[bytes], first: int) -> pd.DataFrame:
         rows = []
         for d, start, n, s, offset in pack([len(b) // 4 for b in bodies], size, linear, quadratic):
-            crc = zlib.crc32(memoryview(bodies[d])[4 * start : 4 * (start + n)])
-            rows.append((ids[d], start, n, crc, len(bodies[d]) // 4, first + s, offset))
-        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            own = bodies[d][4 * start : 4 * (start + n)]
+            rows.append((ids[d], start, n, own, len(bodies[d]) // 4, first + s, offset))
+        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(shared.value), np.array([end_id], "<u4").tobytes()
@@ -127,5 +126,5 @@ def packed(
         if ids:
             yield window(ids, bodies, first)
 
-    columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    columns = f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return docs.select("doc_id", "text").mapInPandas(run, columns)

@@ -56,8 +56,9 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of at most 1024 byte-level tokens."""
-    return packing.packed(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+    """All documents in sequences of at most 1024 byte-level tokens, with a checksum of each piece's ids."""
+    out = packing.packed(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:

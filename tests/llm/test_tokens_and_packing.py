@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -60,7 +59,7 @@ def test_packing_keeps_every_token_once(spark, vocabulary):
         at = 0
         for x in sorted(pieces[i], key=lambda x: x.start):
             assert x.start == at and x.length > 0 and x.doc_tokens == len(ids)
-            assert x.ids_crc32 == zlib.crc32(ids[at : at + x.length].tobytes())
+            assert bytes(x.ids) == ids[at : at + x.length].tobytes()
             at += x.length
         assert at == len(ids)
     for own in sequences.values():
