@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from callscope.llm import chat, decontamination, features, language, line_dedup, packing, quality, simhash, suffixes, tokens, topk
+from callscope.llm import chat, decontamination, features, language, line_dedup, packing, quality, simhash, suffixes, token_files, tokens, topk
+from callscope.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +87,16 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 200 bytes that occur more than once."""
     out = suffixes.without_repeats(_table(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+@F.pandas_udf(LongType())
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    """Checksum of ids as little-endian 32-bit integers."""
+    return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes())).astype("int64")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the token files of the whole table, with a checksum of the ids read back from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", _ids_crc32("ids").alias("ids_crc32"))
