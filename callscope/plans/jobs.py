@@ -648,7 +648,7 @@ def batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_compliance_report(spark: SparkSession, root: str) -> DataFrame:
-    pii = "|".join(f"(?:{p})" for _, p, _ in pv.OUTPUT_PII)
+    pii = "|".join(f"(?:{p})" for _, p, _ in pv.PII_TYPES)
     return us.monthly_compliance_report(_t(spark, root).eval_outputs, pii)
 
 
