@@ -27,22 +27,28 @@ def subword_counts(text: str | None, bits: int) -> np.ndarray:
     return out
 
 
-def sample_counts(labelled: DataFrame, label: str, rows: int, featurize: Callable[[str | None], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature rows and labels of about ``rows`` rows of ``labelled`` (``text`` and ``label``), never over twice as many.
+def drawn(labelled: DataFrame, label: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``labelled``, never over twice as many.
 
-    Every label gets an equal share, or all its rows where it has fewer. Rows
-    are chosen by a hash of their content, so a rerun chooses the same. Texts
-    become features where they lie; only those reach the driver.
+    Every label gets an equal share, or all its rows where it has fewer; rows
+    without one are left out. Rows are chosen by a hash of their content, so a
+    rerun chooses the same.
     """
     sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect() if r[0] is not None}
-    if not sizes:
-        return np.zeros((0, len(featurize(""))), np.float32), np.array([])
-    share = rows / len(sizes)
+    share = rows / max(len(sizes), 1)
     cut: Column = F.lit(None)
     for value, n in sizes.items():
         cut = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, share / n))).otherwise(cut)
     draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.where(draw < cut).select("text", F.col(label).alias("label")).limit(2 * rows)
+    return labelled.where(draw < cut).limit(2 * rows)
+
+
+def sample_counts(labelled: DataFrame, label: str, rows: int, featurize: Callable[[str | None], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature rows and labels of a sample of about ``rows`` rows of ``labelled`` (``text`` and ``label``).
+
+    Texts become features where they lie; only those reach the driver.
+    """
+    chosen = drawn(labelled, label, rows).select("text", F.col(label).alias("label"))
 
     def features(batches):
         for b in batches:

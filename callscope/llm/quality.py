@@ -11,9 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.features import PIECE, sample_counts
+from callscope.llm.features import PIECE, drawn, sample_counts, subword_counts
 
 NEIGHBOURS = 15
+#: Hash buckets of subword terms, as a power of two.
+SUBWORD_BITS = 10
 
 
 def _shapes() -> np.ndarray:
@@ -51,6 +53,11 @@ def shape_counts(text: str | None) -> np.ndarray:
     return out
 
 
+def term_counts(text: str | None) -> np.ndarray:
+    """All terms of a text: its hashed subwords and how it is written."""
+    return np.concatenate([shape_counts(text), subword_counts(text, SUBWORD_BITS).astype(np.float32)])
+
+
 @dataclass
 class Neighbourhood:
     """Labelled documents as unit vectors of a latent space, and the way there."""
@@ -90,10 +97,15 @@ def fit(counts: np.ndarray, labels: np.ndarray, dim: int = 32) -> Neighbourhood:
     return space
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000) -> Neighbourhood:
-    """A neighbourhood from ``text`` and ``quality`` (0 or 1) of about ``sample_rows`` rows, so that it can be broadcast."""
-    rows = labelled.where("quality is not null").select("text", "quality")
-    return fit(*sample_counts(rows, "quality", sample_rows, shape_counts))
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> Neighbourhood:
+    """A neighbourhood from the ``text`` in ``docs`` and the ``quality`` (0 or 1) in ``labels`` of about ``sample_rows`` ids.
+
+    The ids are drawn first, so only the texts of the sample leave their files.
+    """
+    chosen = drawn(labels.select("doc_id", "quality"), "quality", sample_rows)
+    # at most twice sample_rows rows of two numbers
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+    return fit(*sample_counts(rows, "quality", 2 * sample_rows, term_counts))
 
 
 def quality_scores(docs: DataFrame, model: Neighbourhood, least: float = 0.3) -> DataFrame:
@@ -109,7 +121,7 @@ def quality_scores(docs: DataFrame, model: Neighbourhood, least: float = 0.3) ->
         for texts in batches:
             yield pd.Series(
                 np.concatenate(
-                    [shared.value.scores(np.array([shape_counts(t) for t in texts.iloc[at : at + 256]])) for at in range(0, len(texts), 256)]
+                    [shared.value.scores(np.array([term_counts(t) for t in texts.iloc[at : at + 256]])) for at in range(0, len(texts), 256)]
                     or [np.zeros(0)]
                 )
             )

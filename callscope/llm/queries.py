@@ -35,8 +35,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four fifths of the ids."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held = features.remainder(F.col("doc_id"), 5) == 0
-    labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.train(docs.where(~held).join(labels, "doc_id"))
+    model = quality.train(docs, _table(spark, folder, "labels").where(~held))
     return quality.quality_scores(docs, model).select("doc_id", held.alias("held_out"), "score", "predicted")
 
 

@@ -32,9 +32,9 @@ def test_quality_on_unseen_texts(spark):
     bad = lambda: r.choice([lambda: "BUY NOW!! " * r.randint(5, 30), lambda: " | ".join(good().split()), lambda: "$$ %% ".join(good().split())])()
     rows = [(i, bad() if i % 4 == 0 else good(), int(i % 4 != 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.train(docs.where("doc_id < 300"), 200)
+    model = quality.train(docs, docs.where("doc_id < 300"), 200)
     got = quality.quality_scores(docs.where("doc_id >= 300"), model).collect()
     assert sum(x.predicted == x.quality for x in got) >= 0.97 * len(got)
     odd = quality.quality_scores(spark.createDataFrame([(None, 1), ("", 2), ("a", 3)], "text string, score int"), model).collect()
     assert len(odd) == 3 and all(0 <= x.score <= 1 for x in odd)
-    assert quality.quality_scores(docs.limit(0), quality.train(docs.limit(0))).count() == 0
+    assert quality.quality_scores(docs.limit(0), quality.train(docs, docs.limit(0))).count() == 0
