@@ -224,15 +224,19 @@ def edits(rows: DataFrame) -> DataFrame:
 def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every turn that a repaired conversation has: its number, where it was, and its role if that is new."""
     for batch in batches:
-        for c in batch.itertuples(index=False):
-            letters = np.frombuffer(c.audit.encode(), "S1")
-            at = np.full(len(letters), -1, np.int64)
-            if len(c.firsts):
-                at[letters != b"I"] = np.concatenate([np.arange(f, f + n) for f, n in zip(c.firsts, c.sizes)])
-            at, letters = at[letters != b"D"], letters[letters != b"D"]
-            number = np.arange(len(letters))
-            role = np.where((number - len(letters)) % 2 == 0, "user", "assistant")  # the last one is the assistant's
-            yield pd.DataFrame({"conv": c.conv, "number": number, "at": at, "new": np.where(letters == b"K", None, role)})
+        parts = [np.zeros((4, 0), np.int64)]
+        for i, c in enumerate(batch.itertuples(index=False)):
+            letters = np.frombuffer(c.audit.encode(), np.uint8)
+            at = np.full(len(letters), -1)
+            at[letters != ord("I")] = np.concatenate([np.arange(f, f + n) for f, n in zip(c.firsts, c.sizes)])
+            left = letters != ord("D")
+            number = np.arange(left.sum())
+            parts.append(np.stack([np.full(len(number), i), number, at[left], letters[left]]))
+        conv, number, at, letters = np.concatenate(parts, 1)
+        size = np.bincount(conv, minlength=len(batch))[conv]
+        role = np.where((number - size) % 2 == 0, "user", "assistant")  # the last one is the assistant's
+        new = np.where(letters == ord("K"), None, role)
+        yield pd.DataFrame({"conv": batch["conv"].to_numpy()[conv], "number": number, "at": at, "new": new})
 
 
 def repaired(rows: DataFrame, found: DataFrame) -> DataFrame:
