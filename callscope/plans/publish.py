@@ -1,120 +1,96 @@
 """Writers: how each job's result lands in its table.
 
-Tables are versioned snapshot tables (``callscope.sources.snapshots``) for
-keyed merges, or day-partitioned Parquet with dynamic partition overwrite
-where a rerun replaces whole days. Every writer is idempotent: running it
-twice with the same input leaves the same rows.
+Keyed tables are files of changed rows (``callscope.sources.changes``); tables
+that a rerun replaces by whole days are day-partitioned Parquet with dynamic
+partition overwrite. Every writer is idempotent: running it twice with the same
+input leaves the same rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.operators.intake import register_landings
 from callscope.operators.registry import status_rank
-from callscope.sources.snapshots import SnapshotTable
+from callscope.sources import changes
 
 
-def _row_hash(cols: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in cols])
+def publish_daily_scorecard(scorecard: DataFrame, path: str) -> None:
+    """Merge daily scorecard rows by (agent_id, day); rerun days are replaced, unchanged rows keep their time of writing."""
+    changes.merge(scorecard, path, ["agent_id", "day"], within="day")
 
 
-def merge_keep_generated(table: SnapshotTable, rows: DataFrame, keys: list[str], period: str, generated_col: str = "generated_at") -> int:
-    """Merge a rerun of some periods: those periods' rows are replaced; unchanged rows keep ``generated_col``.
-
-    Rows of other periods are untouched. A row is unchanged when all its
-    non-key values equal the stored row's.
-    """
-    value_cols = [c for c in rows.columns if c not in keys]
-    src = rows.withColumn("_h", _row_hash(value_cols))
-    if table.exists():
-        cur = table.read()
-        old = cur.select(*keys, F.col(generated_col).alias("_old_gen"), _row_hash(value_cols).alias("_old_h"))
-        src = src.join(old, keys, "left").withColumn(
-            generated_col, F.when(F.col("_h") == F.col("_old_h"), F.col("_old_gen")).otherwise(F.current_timestamp())
-        ).drop("_old_gen", "_old_h")
-        periods = rows.select(period).distinct()
-        keep = cur.join(periods, period, "left_anti")
-        out = keep.unionByName(src.drop("_h").select(*cur.columns))
-        return table.write(out)
-    return table.write(src.drop("_h").withColumn(generated_col, F.current_timestamp()))
-
-
-def publish_daily_scorecard(spark: SparkSession, scorecard: DataFrame, path: str) -> int:
-    """Merge daily scorecard rows by (agent_id, day); rerun days are replaced, unchanged rows keep generated_at."""
-    return merge_keep_generated(SnapshotTable(spark, path), scorecard, ["agent_id", "day"], "day")
-
-
-def publish_weekly_scorecard(spark: SparkSession, weekly: DataFrame, path: str) -> int:
+def publish_weekly_scorecard(weekly: DataFrame, path: str) -> None:
     """Merge weekly reports by (agent_id, week_start)."""
-    return merge_keep_generated(SnapshotTable(spark, path), weekly, ["agent_id", "week_start"], "week_start")
+    changes.merge(weekly, path, ["agent_id", "week_start"], within="week_start")
+
 
+REGISTRY = (
+    "conversation_id string, has_transcript boolean, has_metadata boolean, has_audio boolean, ready_for_ci boolean, first_seen_at timestamp,"
+    " status string, created_at timestamp, enriched_at timestamp, coached_at timestamp, latest_analysis_id string, retry_count bigint, last_error string"
+)
 
-def _status_rank(c: Column) -> Column:
-    """Position in the registry status order; a merge never moves a row to an earlier status."""
-    return status_rank(c)
 
+def registry(spark: SparkSession, path: str) -> DataFrame:
+    """The conversation registry at ``path``: one row per conversation, ``updated_at`` being when it last changed."""
+    return changes.current(spark, path, REGISTRY, ["conversation_id"]).withColumnRenamed("written_at", "updated_at")
 
-def publish_registry(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Merge registry rows by conversation_id, keeping created_at and never moving status backwards.
 
-    Columns the stored table has but ``rows`` lack (stage stamps, retry
-    counts, errors written by later steps) keep their stored values.
+def register_files(spark: SparkSession, landings: DataFrame, path: str) -> None:
+    """Fold landing events into the registry at ``path``: file presence, readiness, status NEW for new rows.
+
+    Existing rows keep everything that later steps wrote; rows that the events
+    do not change are not written again.
     """
-    table = SnapshotTable(spark, path)
-    src = rows
-    if "created_at" not in src.columns:
-        src = src.withColumn("created_at", F.current_timestamp())
-    src = src.withColumn("updated_at", F.current_timestamp())
-    if not table.exists():
-        return table.write(src)
-    cur = table.read()
-    old = cur.select("conversation_id", *[F.col(c).alias("_old_" + c) for c in cur.columns if c != "conversation_id"])
-    j = src.join(old, "conversation_id", "left")
-    out = []
-    for c in cur.columns:
-        if c == "conversation_id":
-            out.append(F.col(c))
-        elif c == "created_at":
-            out.append(F.coalesce(F.col("_old_created_at"), F.col("created_at")).alias(c))
-        elif c == "status":
-            out.append(F.when(_status_rank(F.col("_old_status")) > _status_rank(F.col("status")), F.col("_old_status")).otherwise(F.col("status")).alias(c))
-        elif c in src.columns:
-            out.append(F.col(c))
-        else:
-            out.append(F.col("_old_" + c).alias(c))
-    return table.merge(j.select(*out), ["conversation_id"])
-
-
-def advance_status(spark: SparkSession, path: str, results: DataFrame, to_status: str, stamp_col: str) -> int:
-    """Apply step results (conversation_id, ok, error) to the registry.
-
-    Successes move to ``to_status`` and get ``stamp_col``; failures become
-    FAILED with ``last_error`` and ``retry_count + 1``.
+    landed = register_landings(landings)
+    files = [c for c in landed.columns if c not in ("conversation_id", "status")]
+    old = registry(spark, path).drop(*files, "updated_at")
+    rows = landed.withColumnRenamed("status", "_new").join(old, "conversation_id", "left")
+    rows = rows.withColumns(
+        {"status": F.coalesce("status", "_new"), "created_at": F.coalesce("created_at", F.current_timestamp()), "retry_count": F.coalesce("retry_count", F.lit(0))}
+    )
+    changes.merge(rows.select(*_names(REGISTRY)), path, ["conversation_id"])
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(",")]
+
+
+#: Step results: what a step reached for a conversation, or why it failed.
+RESULTS = "conversation_id string, status string, analysis_id string, error string"
+
+
+def advance_status(spark: SparkSession, path: str, results: DataFrame) -> None:
+    """Apply step ``results`` (conversation_id, status reached, analysis_id, error) to the registry at ``path``.
+
+    A status only moves forward, and each stage is stamped when it is first
+    reached. A result with an error makes the row FAILED and counts a retry,
+    unless the row has failed for that reason already.
     """
-    table = SnapshotTable(spark, path)
-    cur = table.read()
-    for c, t in (("last_error", "string"), ("retry_count", "bigint"), (stamp_col, "timestamp")):
-        if c not in cur.columns:
-            cur = cur.withColumn(c, F.lit(None).cast(t))
-    j = cur.join(results.select("conversation_id", "ok", "error"), "conversation_id", "left")
-    ok = F.col("ok") == F.lit(True)
-    bad = F.col("ok") == F.lit(False)
-    out = j.select(
-        *[c for c in cur.columns if c not in ("status", "last_error", "retry_count", stamp_col, "updated_at")],
-        F.when(ok & (_status_rank(F.lit(to_status)) > _status_rank(F.col("status"))), F.lit(to_status))
-        .when(bad, F.lit("FAILED"))
-        .otherwise(F.col("status"))
-        .alias("status"),
-        F.when(bad, F.col("error")).otherwise(F.col("last_error")).alias("last_error"),
-        (F.coalesce(F.col("retry_count"), F.lit(0)) + F.when(bad, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("retry_count"),
-        F.when(ok, F.current_timestamp()).otherwise(F.col(stamp_col)).alias(stamp_col),
-        F.when(F.col("ok").isNotNull(), F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
+    cur = registry(spark, path).drop("updated_at")
+    r = results.select("conversation_id", *(F.col(c).alias(f"_{c}") for c in ("status", "analysis_id", "error")))
+    j = cur.join(r, "conversation_id")
+    bad = F.col("_error").isNotNull()
+    known = bad & F.col("last_error").eqNullSafe(F.col("_error")) & (F.col("status") == "FAILED")
+    # a failed row starts again, so any stage is further
+    further = ~bad & ((F.col("status") == "FAILED") | (status_rank("_status") > status_rank("status")))
+    stamp = lambda column, stage: F.when(
+        ~bad & F.col(column).isNull() & (status_rank("_status") >= status_rank(F.lit(stage))), F.current_timestamp()
+    ).otherwise(F.col(column))
+    out = j.withColumns(
+        {
+            "enriched_at": stamp("enriched_at", "ENRICHED"),
+            "coached_at": stamp("coached_at", "COACHED"),
+            "latest_analysis_id": F.coalesce("_analysis_id", "latest_analysis_id"),
+            "retry_count": F.col("retry_count") + F.when(bad & ~known, 1).otherwise(0),
+            "last_error": F.when(bad, F.col("_error")).when(further, None).otherwise(F.col("last_error")),
+            "status": F.when(bad, "FAILED").when(further, F.col("_status")).otherwise(F.col("status")),
+        }
     )
-    return table.write(out.select(*cur.columns))
+    changes.merge(out.select(*_names(REGISTRY)), path, ["conversation_id"])
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "day") -> None:
@@ -122,11 +98,6 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "day") -> None:
     df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows (enrichment, analyses, retrieval audit) to a Parquet table."""
-    df.write.mode("append").parquet(path)
-
-
 @dataclass
 class IngestReport:
     inserted: int
@@ -144,15 +115,13 @@ def kb_ingest_publish(spark: SparkSession, parsed: DataFrame, quarantine: DataFr
     """
     from callscope.operators.kb import ingest_actions
 
-    table = SnapshotTable(spark, f"{path}/documents", ", ".join(f"{c} string" for c in parsed.columns))
-    acts = ingest_actions(table.read(), parsed)
+    documents = f"{path}/documents"
+    acts = ingest_actions(changes.current(spark, documents, changes.schema_of(parsed), ["uuid"]), parsed)
     counts = {r["action"]: r["n"] for r in acts.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     errors = quarantine.count()
     if not dry_run:
-        changed = acts.filter(F.col("action") != "skip").drop("action")
-        table.merge(changed, ["uuid"])
-        write_target = SnapshotTable(spark, f"{path}/quarantine")
-        write_target.write(quarantine)
+        changes.append(acts.filter(F.col("action") != "skip").select(*parsed.columns), documents)
+        changes.merge(quarantine, f"{path}/quarantine", ["file_path"])
     return IngestReport(counts.get("insert", 0), counts.get("update", 0), counts.get("skip", 0), errors)
 
 
@@ -196,12 +165,3 @@ def read_metrics(spark: SparkSession, path: str, day: str | None = None) -> Data
     """Metrics documents written by ``metrics_sink``; one day's when ``day`` is given (partition pruning)."""
     m = spark.read.json(path)
     return m.filter(F.col("day") == F.lit(day).cast("date")) if day is not None else m
-
-
-def register_files(spark: SparkSession, landings: DataFrame, path: str) -> int:
-    """Fold landing events into the registry table at ``path``: file presence, readiness, status NEW for new rows.
-
-    Rerunning with the same events leaves the same rows; existing rows keep
-    created_at and never move back in status.
-    """
-    return publish_registry(spark, register_landings(landings), path)

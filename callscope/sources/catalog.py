@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from callscope.sources.snapshots import SnapshotTable
+from callscope.sources import changes
 from callscope.sources.tables import read_table
 
 # Warehouse field types and the Spark types they map to.
@@ -116,35 +116,31 @@ class MigrationRefused(RuntimeError):
     """Raised when a rebuilt table would not hold the same number of rows."""
 
 
-def migrate_table(table: SnapshotTable, columns: dict[str, str]) -> int:
-    """Rebuild a snapshot table with ``columns`` (name -> SQL expression over the current columns).
+def migrate_table(table: DataFrame, columns: dict[str, str], path: str) -> None:
+    """Rebuilds ``table`` with ``columns`` (name -> SQL expression over its columns) at the new ``path``.
 
-    The new version is written only when it holds as many rows as the
-    current one; otherwise nothing changes and MigrationRefused is raised.
+    Nothing is written and MigrationRefused is raised if the expressions do not
+    give a row for every row. Readers change to ``path`` once this returns.
     """
-    cur = table.read()
-    new = cur.select(*[F.expr(expr).alias(name) for name, expr in columns.items()])
-    before = cur.count()
-    staged = new.cache()
-    after = staged.count()
+    new = table.select(*[F.expr(expr).alias(name) for name, expr in columns.items()])
+    before, after = table.count(), new.count()
     if after != before:
-        staged.unpersist()
         raise MigrationRefused(f"{before} rows before, {after} after")
-    v = table.write(staged)
-    staged.unpersist()
-    return v
+    new.write.parquet(path)
 
 
 SCHEMA_VERSIONS = "table_name string, version string, applied_by string, notes string, applied_at timestamp"
 
 
-def record_schema_version(spark: SparkSession, path: str, table_name: str, version: str, applied_by: str, notes: str = "") -> int:
+def record_schema_version(spark: SparkSession, path: str, table_name: str, version: str, applied_by: str, notes: str = "") -> None:
     """Append one schema-version entry to the version log at ``path``."""
-    log = SnapshotTable(spark, path, SCHEMA_VERSIONS)
-    row = spark.createDataFrame([(table_name, version, applied_by, notes)], "table_name string, version string, applied_by string, notes string").withColumn(
-        "applied_at", F.current_timestamp()
-    )
-    return log.write(log.read().unionByName(row))
+    row = spark.range(1).select(*(F.lit(v).alias(c) for c, v in zip(("table_name", "version", "applied_by", "notes"), (table_name, version, applied_by, notes))))
+    changes.append(row.withColumn("applied_at", F.current_timestamp()), path)
+
+
+def schema_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The version log at ``path``."""
+    return changes.written(spark, path, SCHEMA_VERSIONS).select("table_name", "version", "applied_by", "notes", "applied_at")
 
 
 def latest_schema_versions(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.plans import publish
-from callscope.sources.snapshots import SnapshotTable
+from callscope.sources import changes
 
 D = dt.datetime
 LANDINGS = "landing_id bigint, object_uri string, event_type string, size_bytes bigint, landed_at timestamp"
@@ -23,12 +23,12 @@ def test_register_files_is_idempotent_and_keeps_status(spark, tmp_path):
         LANDINGS,
     )
     publish.register_files(spark, ev, path)
-    first = {r.conversation_id: r for r in SnapshotTable(spark, path).read().collect()}
+    first = {r.conversation_id: r for r in publish.registry(spark, path).collect()}
     assert first["a"].ready_for_ci and not first["b"].ready_for_ci and first["a"].status == "NEW"
     # The pipeline moves a forward; a rerun of the same events must not move it back or change created_at.
-    publish.advance_status(spark, path, spark.createDataFrame([("a", True, None)], "conversation_id string, ok boolean, error string"), "ENRICHED", "enriched_at")
+    publish.advance_status(spark, path, spark.createDataFrame([("a", "ENRICHED", None, None)], publish.RESULTS))
     publish.register_files(spark, ev, path)
-    again = {r.conversation_id: r for r in SnapshotTable(spark, path).read().collect()}
+    again = {r.conversation_id: r for r in publish.registry(spark, path).collect()}
     assert again["a"].status == "ENRICHED"
     assert again["a"].created_at == first["a"].created_at and again["b"].created_at == first["b"].created_at
     assert sorted(again) == ["a", "b"]
@@ -36,28 +36,34 @@ def test_register_files_is_idempotent_and_keeps_status(spark, tmp_path):
 
 def test_advance_status_failure_counts_retries(spark, tmp_path):
     path = str(tmp_path / "registry")
-    SnapshotTable(spark, path).write(
-        spark.createDataFrame([("a", "INGESTED", D(2025, 10, 1)), ("b", "INGESTED", D(2025, 10, 1))], "conversation_id string, status string, updated_at timestamp")
-    )
-    res = spark.createDataFrame([("a", False, "timeout"), ("b", True, None)], "conversation_id string, ok boolean, error string")
-    publish.advance_status(spark, path, res, "ENRICHED", "enriched_at")
-    publish.advance_status(spark, path, res.filter("conversation_id = 'a'"), "ENRICHED", "enriched_at")
-    got = {r.conversation_id: r for r in SnapshotTable(spark, path).read().collect()}
-    assert got["a"].status == "FAILED" and got["a"].retry_count == 2 and got["a"].last_error == "timeout"
-    assert got["b"].status == "ENRICHED" and got["b"].enriched_at is not None and got["b"].retry_count == 0
+    ev = spark.createDataFrame([(i, f"store://b/2025-10-01/{c}/metadata.json", "OBJECT_FINALIZE", 5, D(2025, 10, 1)) for i, c in enumerate("ab")], LANDINGS)
+    publish.register_files(spark, ev, path)
+    result = lambda *rows: publish.advance_status(spark, path, spark.createDataFrame(rows, publish.RESULTS))
+    result(("a", None, None, "timeout"), ("b", "ENRICHED", None, None))
+    result(("a", None, None, "timeout"))  # the same failure again
+    result(("a", None, None, "no answer"), ("b", "INGESTED", None, None))
+    got = {r.conversation_id: r for r in publish.registry(spark, path).collect()}
+    assert (got["a"].status, got["a"].retry_count, got["a"].last_error) == ("FAILED", 2, "no answer")
+    assert (got["b"].status, got["b"].retry_count, got["b"].last_error) == ("ENRICHED", 0, None) and got["b"].enriched_at is not None
+    result(("a", "COACHED", "x", None))
+    got = {r.conversation_id: r for r in publish.registry(spark, path).collect()}
+    assert (got["a"].status, got["a"].latest_analysis_id, got["a"].last_error) == ("COACHED", "x", None)
 
 
 def test_daily_scorecard_merge_keeps_unchanged_rows(spark, tmp_path):
     path = str(tmp_path / "daily")
     d1, d2 = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
-    sc = spark.createDataFrame([("a", d1, 5.0), ("b", d1, 6.0), ("a", d2, 7.0)], "agent_id string, day date, avg_overall double")
-    publish.publish_daily_scorecard(spark, sc, path)
-    before = {(r.agent_id, r.day): r.generated_at for r in SnapshotTable(spark, path).read().collect()}
-    rerun = spark.createDataFrame([("a", d1, 5.0), ("b", d1, 6.5)], sc.schema)
-    publish.publish_daily_scorecard(spark, rerun, path)
-    after = {(r.agent_id, r.day): (r.avg_overall, r.generated_at) for r in SnapshotTable(spark, path).read().collect()}
+    sc = spark.createDataFrame([("a", d1, 5.0), ("b", d1, 6.0), ("a", d2, 7.0), ("c", d1, 8.0)], "agent_id string, day date, avg_overall double")
+    stored = lambda: changes.current(spark, path, changes.schema_of(sc), ["agent_id", "day"])
+    publish.publish_daily_scorecard(sc, path)
+    before = {(r.agent_id, r.day): r.written_at for r in stored().collect()}
+    assert len(before) == 4
+    rerun = spark.createDataFrame([("a", d1, 5.0), ("b", d1, 6.5)], sc.schema)  # c is no longer there
+    publish.publish_daily_scorecard(rerun, path)
+    after = {(r.agent_id, r.day): (r.avg_overall, r.written_at) for r in stored().collect()}
     assert after[("a", d1)] == (5.0, before[("a", d1)])
     assert after[("b", d1)][0] == 6.5 and after[("b", d1)][1] >= before[("b", d1)]
+    assert ("c", d1) not in after
     assert after[("a", d2)] == (7.0, before[("a", d2)])
 
 

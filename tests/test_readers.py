@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from callscope.sources import catalog, readers
-from callscope.sources.snapshots import SnapshotTable
 from callscope.sources.tables import Tables
 
 
@@ -109,10 +108,17 @@ def test_schema_from_spec_and_diff():
 
 
 def test_migration_refuses_row_loss(spark, tmp_path):
-    t = SnapshotTable(spark, str(tmp_path / "t"))
-    t.write(spark.createDataFrame([(1, "a"), (2, None)], "id int, v string"))
-    v = catalog.migrate_table(t, {"id": "CAST(id AS BIGINT)", "v": "coalesce(v, '')"})
-    assert v == 2 and sorted(r.v for r in t.read().collect()) == ["", "a"]
+    t = spark.createDataFrame([(1, "a"), (2, None)], "id int, v string")
+    catalog.migrate_table(t, {"id": "CAST(id AS BIGINT)", "v": "coalesce(v, '')"}, str(tmp_path / "new"))
+    assert sorted(r.v for r in spark.read.parquet(str(tmp_path / "new")).collect()) == ["", "a"]
     with pytest.raises(catalog.MigrationRefused):
-        catalog.migrate_table(t, {"id": "explode(array(id, id))"})
-    assert t.current_version() == 2
+        catalog.migrate_table(t, {"id": "explode(array(id, id))"}, str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()
+
+
+def test_schema_versions(spark, tmp_path):
+    path = str(tmp_path / "versions")
+    for table, version in (("calls", "1"), ("registry", "1"), ("calls", "2")):
+        catalog.record_schema_version(spark, path, table, version, "tester")
+    latest = catalog.latest_schema_versions(catalog.schema_versions(spark, path))
+    assert {(r.table_name, r.version) for r in latest.collect()} == {("calls", "2"), ("registry", "1")}

@@ -76,7 +76,7 @@ def test_pairing_stream_emits_each_conversation_once(spark, sf001, tmp_path):
     _land_in_arrival_order(t.file_landings, land, 4)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     sj.stream_pairing(read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1), sink, ckpt)
-    got = sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"])
+    got = sj.pairing_result(spark, sink)
     assert got.count() == got.select("conversation_id").distinct().count()
     # Brute force over the whole table.
     want = _first_pairs(t.file_landings.collect())
@@ -115,11 +115,11 @@ def test_pairing_stream_odd_landings(spark, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     stream = lambda: read_stream(spark, land + "/*", "file_landings", max_files_per_trigger=1)
     sj.stream_pairing(stream(), sink, ckpt)
-    got = {r.conversation_id: r.ready_at for r in sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"]).collect()}
+    got = {r.conversation_id: r.ready_at for r in sj.pairing_result(spark, sink).collect()}
     # a: metadata first, then its earlier copy arrives late; c: 8 days apart, never paired; e: deleted then re-landed.
     assert got == {"a": d(2025, 10, 2, 9), "e": d(2025, 10, 9, 16)}
     sj.stream_pairing(stream(), sink, ckpt)
-    assert {r.conversation_id: r.ready_at for r in sj.sink_table(spark, sink, sj.PAIR_OUT, ["conversation_id"]).collect()} == got
+    assert {r.conversation_id: r.ready_at for r in sj.pairing_result(spark, sink).collect()} == got
 
 
 def test_restart_from_checkpoint_adds_no_rows(spark, sf001, tmp_path):
@@ -166,8 +166,8 @@ def test_phrase_alert_stream_equals_batch(spark, sf001, tmp_path):
     _land(t.call_transcripts, land, 3)
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "agent_id"])
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    sj.stream_phrase_alerts(read_stream(spark, land + "/*", "call_transcripts", max_files_per_trigger=1), meta, t.phrase_rules, sink, ckpt)
-    got = {(r.agent_id, r.hour_start): r.violation_calls for r in sj.phrase_alerts_result(spark, sink, min_calls=1).collect()}
+    sj.stream_phrase_alerts(read_stream(spark, land + "/*", "call_transcripts", max_files_per_trigger=1), t.phrase_rules, sink, ckpt)
+    got = {(r.agent_id, r.hour_start): r.violation_calls for r in sj.phrase_alerts_result(spark, sink, meta, min_calls=1).collect()}
     # Batch twin over the whole table: latest valid transcript per call, its compliance flag, counted per agent and hour.
     calls = ik.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"])
     hits = en.phrase_match(en.transcript_turns(t.call_transcripts), t.phrase_rules)
