@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from callscope.functions.docs import version_key
 from callscope.operators.chunks import chunk_by_heading
 from callscope.operators.kb import STATUSES
-from callscope.operators.retrieval import knn_top_k
+from callscope.functions.vectors import letter_mask
+from callscope.operators.retrieval import knn_top_k, nearest
+from callscope.session import reuse
 
 # Section name used when a document body has no second- or third-level heading.
 DEFAULT_SECTION = "General"
@@ -241,20 +243,29 @@ def rerank(hits: DataFrame, docs: DataFrame, k_in: int = 10, k_out: int = 3, wei
     )
 
 
+def retrieved_sections(topics: DataFrame, active: DataFrame, k: int = 3, min_score: float = 0.3) -> DataFrame:
+    """The best sections of active documents for every (conversation_id, topic), with their score and where they come from."""
+    chunks = reuse(chunk_by_heading(active).join(active.select("doc_id", "title"), "doc_id"))
+    units = chunks.select(F.col("chunk_id").alias("doc_id"), F.col("text").alias("body"))
+    hits = knn_top_k(topics.select(F.col("topic").alias("query_text")).distinct(), units, k=k, min_score=min_score)
+    found = hits.select(F.col("query_text").alias("topic"), F.col("doc_id").alias("chunk_id"), "score").join(chunks, "chunk_id")
+    return topics.select("conversation_id", "topic").join(found, "topic")
+
+
 def context_for_call(topics: DataFrame, active: DataFrame, k: int = 3, min_score: float = 0.3, max_chars: int = 8000) -> DataFrame:
-    """Per call: retrieve sections for each topic, keep each document's best one, pack them in full and cite them.
+    """Per call: retrieve sections for each topic and pack them."""
+    return pack_sections(retrieved_sections(topics, active, k, min_score), max_chars)
+
+
+def pack_sections(sections: DataFrame, max_chars: int = 8000) -> DataFrame:
+    """Per call of ``retrieved_sections``: keep each document's best section, pack them in full and cite them.
 
     Hits are ordered by score desc, doc_id asc; packing keeps the longest
     prefix that fits ``max_chars`` (stopping at the first hit that does not).
     """
-    chunks = chunk_by_heading(active).join(active.select("doc_id", "title"), "doc_id")
-    units = chunks.select(F.col("chunk_id").alias("doc_id"), F.col("text").alias("body"))
-    hits = knn_top_k(topics.select(F.col("topic").alias("query_text")).distinct(), units, k=k, min_score=min_score)
-    found = hits.select(F.col("query_text").alias("topic"), F.col("doc_id").alias("chunk_id"), "score").join(chunks, "chunk_id")
     best = F.struct("score", "chunk_id")
     per = (
-        topics.join(found, "topic")
-        .groupBy("conversation_id", "doc_id")
+        sections.groupBy("conversation_id", "doc_id")
         .agg(F.max("score").alias("score"), F.max_by(F.struct("version", "title", "heading_path", "text"), best).alias("_c"))
         .select("conversation_id", "doc_id", "score", "_c.*")
     )
@@ -281,6 +292,51 @@ def context_for_call(topics: DataFrame, active: DataFrame, k: int = 3, min_score
     return packed.select("conversation_id", F.col("_p.text").alias("context"), F.col("_p.cites").alias("citations"), F.col("_p.used").alias("used_docs"))
 
 
+def audit_hit(score: Column, snippet: Column, section: Column) -> Column:
+    """One retrieved document of a retrieval audit row."""
+    parts = {"uuid": F.col("uuid"), "doc_id": F.col("doc_id"), "version": F.col("version"), "section": section}
+    return F.struct(*(c.alias(n) for n, c in parts.items()), F.substring(snippet, 1, SNIPPET_CHARS).alias("snippet"), score.alias("relevance_score"))
+
+
+def context_audit(sections: DataFrame, active: DataFrame) -> DataFrame:
+    """The rows of ``retrieved_sections`` as audit rows: per call and topic what was found, best first."""
+    hit = audit_hit(F.col("score"), F.col("text"), F.col("heading_path"))
+    found = sections.join(active.select("doc_id", "uuid"), "doc_id").groupBy("conversation_id", F.col("topic").alias("query_text"))
+    found = found.agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "chunk_id", hit.alias("h")))).alias("hits"))
+    return found.select("conversation_id", "query_text", F.transform("hits", lambda x: x["h"]).alias("retrieved_docs"))
+
+
+def retrieval_audit(
+    topics: DataFrame, active: DataFrame, k: int = 5, min_score: float = 0.3, doc_types: list[str] | None = None
+) -> DataFrame:
+    """What a search for every topic finds in the documents it may use: one row per topic with a hit.
+
+    ``topics`` has distinct (conversation_id, query_text, business_line). A
+    topic searches the documents that list its business line, or all if it has
+    none, and of these only the ``doc_types``, if given. The k best of the
+    permitted documents are kept, best first.
+    """
+    docs = active if doc_types is None else active.where(F.col("doc_type").isin(*doc_types))
+    # a document is searched once under each of its lines and once under none; a prefix keeps these apart from any line's name
+    lines = F.transform(F.array_distinct(F.coalesce("business_lines", F.array().cast("array<string>"))), lambda x: F.concat(F.lit("line "), x))
+    scopes = F.explode(F.array_append(F.array_compact(lines), "all")).alias("scope")
+    asked = topics.select(
+        "conversation_id",
+        "query_text",
+        "business_line",
+        F.coalesce(F.concat(F.lit("line "), "business_line"), F.lit("all")).alias("scope"),
+        letter_mask("query_text").alias("qm"),
+    )
+    units = docs.select("doc_id", letter_mask("body").alias("m"), scopes)
+    about = docs.select("doc_id", "uuid", "version", F.substring("body", 1, SNIPPET_CHARS).alias("snippet"), section_of(F.col("body")).alias("section"))
+    found = nearest(asked.select("scope", "qm").distinct(), units, k, min_score).join(about, "doc_id")
+    hits = found.groupBy("scope", "qm").agg(
+        F.sort_array(F.collect_list(F.struct("rank", audit_hit(F.col("score"), F.col("snippet"), F.col("section")).alias("h")))).alias("hits")
+    )
+    docs_found = F.transform("hits", lambda x: x["h"]).alias("retrieved_docs")
+    return asked.join(hits, ["scope", "qm"]).select("conversation_id", "query_text", "business_line", docs_found)
+
+
 def policy_fallback(calls: DataFrame, context: DataFrame, use_fallback: bool = True, default_text: str = DEFAULT_POLICY) -> DataFrame:
     """Every call with its context; a call without retrieved context gets the default policy text
     (``fallback_used``) or, with fallback off, status NEEDS_REVIEW."""

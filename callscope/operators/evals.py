@@ -7,7 +7,7 @@ any size is one scan and one (broadcastable-by-size) join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.scores import SCORE_COLUMNS, overall_score, valid_score
@@ -291,3 +291,22 @@ def feedback_summary(reviews: DataFrame) -> DataFrame:
         F.count("will_apply").alias("_n"),
     )
     return g.select("expert_id", "reviews", "avg_helpful", F.try_divide(F.col("_yes").cast("double"), F.col("_n").cast("double")).alias("adoption_rate"))
+
+
+def release_check(results: DataFrame, outputs: DataFrame, cases: DataFrame) -> DataFrame:
+    """The newest model version against the one before it, per case: pass rates and a verdict.
+
+    ``results`` are the statuses of ``eval_run`` for ``outputs``. Versions are
+    ordered by their first output. Skipped outputs and unknown cases do not
+    count. A case is new without results of the version before, untested
+    without any of the newest, else regressed, improved or same.
+    """
+    versions = outputs.where("model_version is not null").groupBy("model_version").agg(F.min("produced_at").alias("since"))
+    newest = Window.orderBy(F.col("since").desc(), F.col("model_version").desc())  # a row per version
+    compared = versions.select("model_version", F.row_number().over(newest).alias("age")).where("age <= 2")
+    counted = results.where("status <> 'SKIP'").join(cases.select("case_id").distinct(), "case_id", "left_semi").join(compared, "model_version")
+    rate = lambda age: F.avg(F.when(F.col("age") == age, (F.col("status") == "PASS").cast("double")))
+    rates = counted.groupBy("case_id").agg(rate(2).alias("previous_pass_rate"), rate(1).alias("candidate_pass_rate"))
+    old, new = F.col("previous_pass_rate"), F.col("candidate_pass_rate")
+    verdict = F.when(old.isNull(), "new").when(new.isNull(), "untested").when(new < old, "regressed").when(new > old, "improved").otherwise("same")
+    return rates.withColumn("verdict", verdict)

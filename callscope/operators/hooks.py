@@ -64,13 +64,36 @@ Model = Callable[[list[str]], list[str]]
 SCORED_SCHEMA = "conversation_id string, response string, input_tokens bigint, output_tokens bigint, latency_ms bigint, attempts int, error string"
 
 
+def _answers(model: Model, texts: list[str], tries: int, backoff_s: float) -> tuple[list[tuple[str | None, str | None]], int]:
+    """(response, error) of every text and the number of calls made.
+
+    What still fails after ``tries`` calls is split in two, each half asked
+    once more on its own, until the failing texts alone are left.
+    """
+    error = ""
+    for attempt in range(1, tries + 1):
+        try:
+            found = list(model(texts))
+            if len(found) != len(texts):
+                raise ValueError(f"model returned {len(found)} responses for {len(texts)} prompts")
+            return [(r, None) for r in found], attempt
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+            if attempt < tries:
+                time.sleep(backoff_s * attempt)
+    if len(texts) == 1:
+        return [(None, error)], tries
+    half = len(texts) // 2
+    (left, n), (right, m) = (_answers(model, part, 1, backoff_s) for part in (texts[:half], texts[half:]))
+    return left + right, tries + n + m
+
+
 def score_calls(prompts: DataFrame, model: Model, batch_size: int = 16, max_retries: int = 2, backoff_s: float = 0.5) -> DataFrame:
     """Call ``model`` on batches of (conversation_id, prompt) rows and return one response row per call.
 
     A failing batch is retried up to ``max_retries`` times with growing
-    back-off; rows of a batch that still fails get a null response and the
-    error text, so one bad batch never fails the job. Tokens are estimated
-    as characters / 4.
+    back-off and then split, so that only the rows the model fails on get a
+    null response and the error text. Tokens are estimated as characters / 4.
     """
 
     def run(batches):
@@ -78,31 +101,17 @@ def score_calls(prompts: DataFrame, model: Model, batch_size: int = 16, max_retr
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start : start + batch_size]
                 texts = part["prompt"].fillna("").tolist()
-                error, responses, attempts = None, None, 0
                 t0 = time.monotonic()
-                while attempts <= max_retries:
-                    attempts += 1
-                    try:
-                        responses = list(model(texts))
-                        if len(responses) != len(texts):
-                            raise ValueError(f"model returned {len(responses)} responses for {len(texts)} prompts")
-                        error = None
-                        break
-                    except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"
-                        responses = None
-                        if attempts <= max_retries:
-                            time.sleep(backoff_s * attempts)
-                latency = int((time.monotonic() - t0) * 1000)
+                found, attempts = _answers(model, texts, max_retries + 1, backoff_s)
                 yield pd.DataFrame(
                     {
                         "conversation_id": part["conversation_id"].tolist(),
-                        "response": responses if responses is not None else [None] * len(texts),
+                        "response": [r for r, _ in found],
                         "input_tokens": [len(t) // 4 for t in texts],
-                        "output_tokens": [len(r) // 4 if r else 0 for r in (responses or [None] * len(texts))],
-                        "latency_ms": [latency] * len(texts),
-                        "attempts": [attempts] * len(texts),
-                        "error": [error] * len(texts),
+                        "output_tokens": [len(r) // 4 if r else 0 for r, _ in found],
+                        "latency_ms": int((time.monotonic() - t0) * 1000),
+                        "attempts": attempts,
+                        "error": [e for _, e in found],
                     }
                 )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.text import blank, codes, conversation_key, landing_date, uri_parts
+from callscope.session import reuse
 
 CHANNELS = ("VOICE", "CHAT", "EMAIL")
 SPEAKERS = ("AGENT", "CUSTOMER", "SYSTEM", "IVR")
@@ -340,9 +341,9 @@ def register_landings(landings: DataFrame) -> DataFrame:
 
 
 def deletion_resolve(metadata: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """Resolve deletion requests (a small set of customer ids) to the calls and files to purge."""
+    """Resolve deletion requests (distinct customer ids) to the calls and files to purge."""
     m = metadata.select("customer_id", conversation_key().alias("_key"), "file_uri").join(
-        F.broadcast(customer_ids.select("customer_id")), "customer_id"
+        customer_ids.select("customer_id"), "customer_id"
     )
     agg = m.groupBy("customer_id").agg(
         F.count_distinct("_key").cast("bigint").alias("calls"), F.count_distinct("file_uri").cast("bigint").alias("files")
@@ -355,3 +356,62 @@ def deletion_resolve(metadata: DataFrame, customer_ids: DataFrame) -> DataFrame:
 def smallest_customers(metadata: DataFrame, n: int = 20) -> DataFrame:
     """The n smallest distinct non-null customer ids (a bounded request list)."""
     return metadata.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().orderBy("customer_id").limit(n)
+
+
+# Labels of an analysed conversation that the reporting view shows as columns.
+VIEW_LABELS = ("agent_id", "team", "queue", "site", "call_outcome")
+
+
+def conversation_analytics(export: DataFrame) -> DataFrame:
+    """The analysis service's nested export, one flat row per conversation.
+
+    The id is the last part of ``projects/P/locations/L/conversations/ID``.
+    ``labels`` is a list of key/value pairs in any order; keys that are not
+    shown are ignored, missing ones give null, and of a repeated key the
+    greatest value counts.
+    """
+    label = lambda key: F.array_max(F.transform(F.filter("labels", lambda x: x["key"] == key), lambda x: x["value"]))
+    return export.select(
+        F.get(F.split("conversationName", "/"), F.lit(5)).alias("conversation_id"),
+        label("agent_id").alias("agent_id"),
+        F.col("clientSentimentScore").alias("customer_sentiment_score"),
+        F.col("turnCount").alias("turn_count"),
+        F.expr("durationNanos div 1000000000").alias("duration_sec"),
+        F.col("languageCode").alias("language"),
+        "medium",
+        *(label(k).alias(k) for k in VIEW_LABELS[1:]),
+    )
+
+
+def purge_plan(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What deletion ``requests`` (distinct ``customer_id``) remove from the call ``tables``.
+
+    Gives a row per request (calls deleted and retained, rows deleted) and every
+    table without the deleted rows. A customer's calls are those of its rows in
+    ``call_metadata``. A disputed call is under legal hold and keeps all its
+    rows; any other one loses its rows in all tables. Metadata rows of the
+    customer without a conversation id go too.
+    """
+    meta = tables["call_metadata"].select("customer_id", "call_outcome", conversation_key().alias("key")).join(requests, "customer_id", "left_semi")
+    held = tables["call_metadata"].where("call_outcome = 'DISPUTE_LOGGED'").select(conversation_key().alias("key"), F.lit(True).alias("held")).distinct()
+    calls = reuse(meta.where("key is not null").select("customer_id", "key").distinct().join(held, "key", "left"))
+    gone = calls.where("held is null").select("key").distinct()
+    rows = None
+    for table in tables.values():
+        own = table.select(conversation_key().alias("key")).join(gone, "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"))
+        rows = own if rows is None else rows.union(own)
+    per_call = rows.groupBy("key").agg(F.sum("n").alias("n"))
+    per_customer = calls.join(per_call, "key", "left").groupBy("customer_id")
+    per_customer = per_customer.agg(F.count_if(F.col("held").isNull()).alias("deleted_calls"), F.count_if("held").alias("retained_calls"), F.sum("n").alias("_rows"))
+    nameless = meta.where("key is null").groupBy("customer_id").agg(F.count("*").alias("_nameless"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    report = requests.join(per_customer, "customer_id", "left").join(nameless, "customer_id", "left").select(
+        "customer_id",
+        zero("deleted_calls").alias("deleted_calls"),
+        zero("retained_calls").alias("retained_calls"),
+        (zero("_rows") + zero("_nameless")).alias("deleted_rows"),
+    )
+    kept = {name: table.withColumn("_key", conversation_key()).join(gone.withColumnRenamed("key", "_key"), "_key", "left_anti") for name, table in tables.items()}
+    asked = requests.select("customer_id", F.lit(True).alias("_asked"))
+    kept["call_metadata"] = kept["call_metadata"].join(asked, "customer_id", "left").where("_key is not null or _asked is null")
+    return report, {name: kept[name].select(table.columns) for name, table in tables.items()}

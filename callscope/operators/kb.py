@@ -156,7 +156,7 @@ def _version_order() -> list[Column]:
 def active_docs(docs: DataFrame) -> DataFrame:
     """The retrieval corpus: per doc_id the greatest active version (ties: smallest path)."""
     act = docs.filter(F.col("valid") & (F.col("status") == "active")).withColumn("_vk", version_key("version"))
-    rec = F.struct("doc_id", "version", "uuid", "doc_type", "title", "file_path", "body", "expiry_date")
+    rec = F.struct("doc_id", "version", "uuid", "doc_type", "title", "file_path", "body", "expiry_date", "business_lines")
     order = F.struct(
         (-F.col("_vk.major")).alias("a"), (-F.col("_vk.minor")).alias("b"), (-F.col("_vk.patch")).alias("c"), F.col("file_path")
     )
@@ -185,18 +185,12 @@ def kb_expired_gap(docs: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
     return j.select("doc_id", "expiry_date")
 
 
-# Upper bound on exploded (policy, business line, queue) scope rows that may be broadcast.
-BROADCAST_POLICY_SCOPES = 200000
-
-
-def policy_as_of(calls: DataFrame, docs: DataFrame, broadcast_limit: int = BROADCAST_POLICY_SCOPES) -> DataFrame:
+def policy_as_of(calls: DataFrame, docs: DataFrame) -> DataFrame:
     """Policy version in effect at each call's end for its business line and queue, else DEFAULT.
 
     Policies are exploded to (business_line, queue) scope rows and equi-joined
-    on those keys with a residual date condition; the scope table is
-    broadcast while its checked size is under the bound (the few scope keys
-    would otherwise be hot shuffle keys), else joined by shuffle with adaptive
-    skew splitting.
+    on those keys with a residual date condition; adaptive execution broadcasts
+    the scope rows while they are small and splits hot scopes when they are not.
     """
     pol = docs.filter(F.col("valid") & (F.col("doc_type") == "policy") & F.col("status").isin("active", "superseded"))
     pol = pol.filter(F.col("effective_date").isNotNull()).withColumn("_vk", version_key("version"))
@@ -208,10 +202,8 @@ def policy_as_of(calls: DataFrame, docs: DataFrame, broadcast_limit: int = BROAD
         F.explode(F.coalesce(F.col("business_lines"), F.array().cast("array<string>"))).alias("_bl"),
         "queues",
     ).select("doc_id", "version", "effective_date", "_vk", "_bl", F.explode(F.coalesce(F.col("queues"), F.array().cast("array<string>"))).alias("_q"))
-    n = scopes.count()
-    right = F.broadcast(scopes) if n <= broadcast_limit else scopes
     c = calls.select("conversation_id", "business_line", "queue", F.to_date(F.coalesce("ended_at", "started_at")).alias("_d"))
-    j = c.join(right, (c["business_line"] == right["_bl"]) & (c["queue"] == right["_q"]) & (right["effective_date"] <= c["_d"]))
+    j = c.join(scopes, (c["business_line"] == scopes["_bl"]) & (c["queue"] == scopes["_q"]) & (scopes["effective_date"] <= c["_d"]))
     order = F.struct(
         (-F.datediff("effective_date", F.lit("1970-01-01"))).alias("e"),
         (-F.col("_vk.major")).alias("a"),

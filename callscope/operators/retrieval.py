@@ -1,11 +1,11 @@
 """Retrieval over the active corpus: exact top-k search, context packing and retrieval audits.
 
-Exact k-nearest-neighbour search never materialises (query, document)
-pairs as rows. Documents are packed into blocks of bounded size; each query
-meets each block once and keeps only its k best documents of that block
-(scored inside one array expression), and a final per-query merge keeps the
-overall k best. One block (broadcast) covers a small corpus; a large corpus
-just adds blocks.
+A score depends only on the letters of the query and of the document, so both
+sides are searched by distinct letter set: of documents with the same letters,
+the first k by id are enough. The sets of one size lie in blocks of bounded
+length; sizes whose best possible score is too low are never looked at, and
+each query keeps only its best sets of a block, so no table of (query,
+document) pairs arises.
 """
 
 from __future__ import annotations
@@ -17,42 +17,54 @@ from callscope.functions.ranks import floor_rank, values_at_ranks
 from callscope.functions.docs import version_key
 from callscope.functions.text import collapse_ws_lower
 from callscope.functions.vectors import letter_mask, mask_cosine
+from callscope.session import reuse
 
-# Documents per search block; blocks are the unit a query is scored against.
+# Letter sets per search block; blocks are the unit a query is scored against.
 BLOCK_SIZE = 2048
 
 
+def nearest(queries: DataFrame, docs: DataFrame, k: int, min_score: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The k best documents of every query among those of its ``scope``: scope, qm, rank, doc_id, score.
+
+    ``queries`` has distinct (scope, qm) and ``docs`` has scope, doc_id and m,
+    where qm and m are letter masks. Scores that differ by less than 1e-9 tie,
+    and ties go by doc_id.
+    """
+    first = F.row_number().over(Window.partitionBy("scope", "m").orderBy("doc_id"))
+    sets = docs.withColumn("_n", first).where((F.col("_n") <= k) & (F.col("m") != 0)).groupBy("scope", "m").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    sets = reuse(sets.withColumn("size", F.bit_count("m")))
+    sizes = sets.groupBy("scope", "size").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("m"), "blocks").cast("int").alias("block")
+    blocks = sets.join(sizes, ["scope", "size"]).groupBy("scope", "size", block).agg(F.collect_list(F.struct("m", "ids")).alias("sets"))
+    own = F.bit_count("qm")
+    # sets of n and q letters share the smaller number at most, so their cosine is at most sqrt(min / max)
+    reach = F.least("size", own) / F.greatest("size", own) >= min_score**2 - 1e-9
+    asked = queries.where("qm <> 0").join(sizes, "scope").where(reach)
+    asked = asked.select("scope", "qm", "size", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    def scored(x):
+        score = mask_cosine(F.col("qm"), x["m"])
+        return F.struct((-F.round(score, 10)).alias("order"), F.get(x["ids"], F.lit(0)).alias("id"), x["ids"].alias("ids"), score.alias("score"))
+
+    best = F.slice(F.array_sort(F.filter(F.transform("sets", scored), lambda x: x["score"] >= min_score)), 1, k)
+    met = asked.join(blocks, ["scope", "size", "block"]).select("scope", "qm", best.alias("top"))
+    met = met.groupBy("scope", "qm").agg(F.slice(F.array_sort(F.flatten(F.collect_list("top"))), 1, k).alias("top"))
+    each = F.flatten(F.transform("top", lambda x: F.transform(x["ids"], lambda i: F.struct(x["order"].alias("order"), i.alias("id"), x["score"].alias("score")))))
+    hits = met.select("scope", "qm", F.posexplode(F.slice(F.array_sort(each), 1, k)).alias("at", "h"))
+    return hits.select("scope", "qm", (F.col("at") + 1).cast("bigint").alias("rank"), F.col("h.id").alias("doc_id"), "h.score")
+
+
 def knn_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, min_score: float = 0.3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Exact top-k documents per query_text by cosine of letter-presence vectors.
 
     ``queries`` has query_text; ``docs`` has doc_id and body. Ties in score
     are broken by doc_id ascending; documents under ``min_score`` are not
-    returned. The score depends on a query's letters alone, so queries with the
-    same letters are searched once.
+    returned.
     """
-    d = docs.select("doc_id", letter_mask("body").alias("m"))
-    # Number of blocks as a one-row aggregate joined into the plan: no separate job counts the corpus first.
-    nb = d.agg(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_size))).cast("bigint").alias("_blocks"))
-    d = d.crossJoin(F.broadcast(nb)).withColumn("_b", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")))
-    doc_blocks = d.groupBy("_b").agg(F.collect_list(F.struct("doc_id", "m")).alias("_docs"))
     texts = queries.select("query_text").filter(F.col("query_text").isNotNull()).distinct().withColumn("qm", letter_mask("query_text"))
-    q = texts.select("qm").distinct().crossJoin(F.broadcast(nb)).withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).drop("_blocks")
-    # Each block row holds at most block_size small masks; adaptive execution broadcasts the block side when it is small.
-    j = q.join(doc_blocks, "_b")
-    scored = F.transform(
-        "_docs",
-        lambda x: F.struct((-mask_cosine(F.col("qm"), x.getField("m"))).alias("neg"), x.getField("doc_id").alias("doc_id")),
-    )
-    best = F.slice(F.array_sort(F.filter(scored, lambda s: -s.getField("neg") >= min_score)), 1, k)
-    per_block = j.select("qm", best.alias("_top"))
-    merged = per_block.groupBy("qm").agg(F.slice(F.array_sort(F.flatten(F.collect_list("_top"))), 1, k).alias("_top"))
-    ex = texts.join(merged, "qm").select("query_text", F.posexplode("_top").alias("_p", "_h"))
-    return ex.select(
-        "query_text",
-        (F.col("_p") + 1).cast("bigint").alias("rank"),
-        F.col("_h.doc_id").alias("doc_id"),
-        (-F.col("_h.neg")).alias("score"),
-    )
+    every = F.lit("").alias("scope")
+    found = nearest(texts.select(every, "qm").distinct(), docs.select(every, "doc_id", letter_mask("body").alias("m")), k, min_score, block_size)
+    return texts.join(found, "qm").select("query_text", "rank", "doc_id", "score")
 
 
 def retrieval_hits(log: DataFrame) -> DataFrame:
@@ -141,14 +153,6 @@ def kb_health(log: DataFrame, min_relevance: float = 0.7, max_p95_ms: int = 500)
     )
 
 
-# Upper bound on known (doc_id, version) pairs that may be broadcast.
-BROADCAST_DOC_VERSIONS = 500000
-
-
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def citation_check(analyses: DataFrame, docs: DataFrame) -> DataFrame:
     """Per analysis with citations: count, unresolved citation strings and accuracy.
 
@@ -159,7 +163,7 @@ def citation_check(analyses: DataFrame, docs: DataFrame) -> DataFrame:
     c = analyses.select("analysis_id", F.explode("citations").alias("citation"))
     tok = F.split(F.col("citation"), " ")
     c = c.withColumn("_d", F.when(F.size(tok) >= 2, tok[0])).withColumn("_v", F.when(F.size(tok) >= 2, F.regexp_replace(tok[1], "^v", "")))
-    j = c.join(_maybe_broadcast(known, BROADCAST_DOC_VERSIONS), ["_d", "_v"], "left")
+    j = c.join(known, ["_d", "_v"], "left")
     bad = F.col("_known").isNull()
     g = j.groupBy("analysis_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("citations"),
@@ -184,7 +188,7 @@ def analyses_outdated_doc(latest: DataFrame, active: DataFrame) -> DataFrame:
     """Current analyses that used a document version other than the active one (or an inactive doc)."""
     u = used_docs(latest)
     a = active.select("doc_id", F.col("version").alias("active_version"))
-    j = u.join(_maybe_broadcast(a, BROADCAST_DOC_VERSIONS), "doc_id", "left").filter(~F.col("version").eqNullSafe(F.col("active_version")))
+    j = u.join(a, "doc_id", "left").filter(~F.col("version").eqNullSafe(F.col("active_version")))
     vk = version_key("version")
     return j.groupBy("analysis_id", "doc_id").agg(
         F.max_by("version", F.struct(vk.alias("k"), F.col("version"))).alias("used_version"),

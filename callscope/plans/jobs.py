@@ -27,6 +27,7 @@ from callscope.operators import privacy as pv
 from callscope.operators import registry as rg
 from callscope.operators import retrieval as rt
 from callscope.operators import scorecards as sc
+from callscope.operators import supervision as sv
 from callscope.operators import telemetry as tm
 from callscope.operators import usage as us
 from callscope.session import reuse
@@ -213,32 +214,32 @@ def deletion_resolve(spark: SparkSession, root: str) -> DataFrame:
 # --- enrichment --------------------------------------------------------------------
 
 
-def _hits(t: Tables) -> DataFrame:
+def phrase_hits(t: Tables) -> DataFrame:
     return en.phrase_match(en.transcript_turns(t.call_transcripts), t.phrase_rules)
 
 
-def _phrase_calls(t: Tables) -> DataFrame:
+def phrase_calls(t: Tables) -> DataFrame:
     return ik.valid_transcripts(t.call_transcripts, ["file_uri"]).select("conversation_id")
 
 
 def phrase_match(spark: SparkSession, root: str) -> DataFrame:
-    return _hits(_t(spark, root)).select(
+    return phrase_hits(_t(spark, root)).select(
         "conversation_id", "rule_id", "matcher_id", "category", "phrase", "turn_index", "speaker", "snippet"
     )
 
 
 def phrase_match_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return en.phrase_match_rollup(_hits(_t(spark, root)))
+    return en.phrase_match_rollup(phrase_hits(_t(spark, root)))
 
 
 def ci_flags(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return en.ci_flags(_phrase_calls(t), _hits(t))
+    return en.ci_flags(phrase_calls(t), phrase_hits(t))
 
 
 def disclosure_compliance(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return en.disclosure_compliance(_phrase_calls(t), _hits(t), en.required_disclosures(t.phrase_rules))
+    return en.disclosure_compliance(phrase_calls(t), phrase_hits(t), en.required_disclosures(t.phrase_rules))
 
 
 def sentiment_journey(spark: SparkSession, root: str) -> DataFrame:
@@ -253,13 +254,13 @@ def negative_customer_turns(spark: SparkSession, root: str) -> DataFrame:
 def enrich_calls(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    return en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    return en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t))
 
 
 def expected_flags_check(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "labels"])
-    return en.expected_flags_check(meta, en.ci_flags(_phrase_calls(t), _hits(t)))
+    return en.expected_flags_check(meta, en.ci_flags(phrase_calls(t), phrase_hits(t)))
 
 
 def org_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -267,10 +268,16 @@ def org_rollup(spark: SparkSession, root: str) -> DataFrame:
     return sc.org_rollup(t.coach_analyses, ik.metadata_latest(t.call_metadata, ["file_uri", "site"]))
 
 
+def supervisor_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    meta = ik.metadata_latest(t.call_metadata, ["file_uri", "site", "portfolio_id", "campaign_id"])
+    return sv.supervisor_report(t.coach_analyses, meta, en.latest_insights(t.call_insights, ["customer_sentiment_score"]))
+
+
 # --- knowledge base and retrieval --------------------------------------------------
 
 
-def _docs(t: Tables) -> DataFrame:
+def scanned_docs(t: Tables) -> DataFrame:
     return kb.scan_documents(t.kb_files)
 
 
@@ -287,26 +294,26 @@ def detect_doc_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_docs(spark: SparkSession, root: str) -> DataFrame:
-    return kb.active_docs(_docs(_t(spark, root))).select("doc_id", "version", "uuid", "doc_type", "title")
+    return kb.active_docs(scanned_docs(_t(spark, root))).select("doc_id", "version", "uuid", "doc_type", "title")
 
 
 def doc_history(spark: SparkSession, root: str) -> DataFrame:
-    return kb.doc_history(_docs(_t(spark, root)))
+    return kb.doc_history(scanned_docs(_t(spark, root)))
 
 
 def kb_expired_gap(spark: SparkSession, root: str) -> DataFrame:
-    return kb.kb_expired_gap(_docs(_t(spark, root)), "2025-12-31")
+    return kb.kb_expired_gap(scanned_docs(_t(spark, root)), "2025-12-31")
 
 
 def policy_as_of(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     calls = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "started_at", "ended_at"])
-    return kb.policy_as_of(calls, _docs(t))
+    return kb.policy_as_of(calls, scanned_docs(t))
 
 
 def knn_top_k(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return rt.knn_top_k(t.retrieval_log, kb.active_docs(_docs(t)), k=5, min_score=0.3)
+    return rt.knn_top_k(t.retrieval_log, kb.active_docs(scanned_docs(t)), k=5, min_score=0.3)
 
 
 def context_pack(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +322,7 @@ def context_pack(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_docs(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return rt.stale_docs(t.retrieval_log, kb.active_docs(_docs(t)))
+    return rt.stale_docs(t.retrieval_log, kb.active_docs(scanned_docs(t)))
 
 
 def doc_retrieval_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -328,12 +335,12 @@ def kb_health(spark: SparkSession, root: str) -> DataFrame:
 
 def citation_check(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return rt.citation_check(t.coach_analyses, _docs(t))
+    return rt.citation_check(t.coach_analyses, scanned_docs(t))
 
 
 def _outdated(t: Tables) -> DataFrame:
     latest = an.latest_analyses(t.coach_analyses, ["conversation_id", "analysis_id", "analyzed_at", "rag_docs_used"])
-    return rt.analyses_outdated_doc(latest, kb.active_docs(_docs(t)))
+    return rt.analyses_outdated_doc(latest, kb.active_docs(scanned_docs(t)))
 
 
 def analyses_outdated_doc(spark: SparkSession, root: str) -> DataFrame:
@@ -414,7 +421,7 @@ def calibration_report(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_error_rates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    produced = en.ci_flags(_phrase_calls(t), _hits(t))
+    produced = en.ci_flags(phrase_calls(t), phrase_hits(t))
     return ev.flag_error_rates(produced, t.expert_reviews, en.FLAG_NAMES)
 
 
@@ -425,9 +432,9 @@ def feedback_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- coaching ----------------------------------------------------------------------
 
 
-def _scoring_facts(t: Tables, hits: DataFrame | None = None) -> DataFrame:
-    calls = _phrase_calls(t)
-    hits = _hits(t) if hits is None else hits
+def scoring_facts(t: Tables, hits: DataFrame | None = None) -> DataFrame:
+    calls = phrase_calls(t)
+    hits = phrase_hits(t) if hits is None else hits
     disc = en.disclosure_compliance(calls, hits, en.required_disclosures(t.phrase_rules))
     journey = en.sentiment_journey(t.call_insights).select("conversation_id", "start_score", "end_score")
     res = en.latest_insights(t.call_insights, ["ci_summary_resolution"]).select(
@@ -438,40 +445,40 @@ def _scoring_facts(t: Tables, hits: DataFrame | None = None) -> DataFrame:
 
 
 def rule_scores(spark: SparkSession, root: str) -> DataFrame:
-    return co.rule_scores(_scoring_facts(_t(spark, root)))
+    return co.rule_scores(scoring_facts(_t(spark, root)))
 
 
-def _topics(t: Tables, hits: DataFrame | None = None) -> DataFrame:
-    hits = _hits(t) if hits is None else hits
+def call_topics(t: Tables, hits: DataFrame | None = None) -> DataFrame:
+    hits = phrase_hits(t) if hits is None else hits
     calls = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
     insights = en.latest_insights(t.call_insights, ["entities"])
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line", "queue", "call_outcome"])
     rules = t.phrase_rules.select("rule_id", "display_name")
     matcher_hits = hits.filter(~F.col("negated")).join(rules, "rule_id")
-    return co.topics_for_call(calls, insights, meta, matcher_hits, kb.active_docs(_docs(t)))
+    return co.topics_for_call(calls, insights, meta, matcher_hits, kb.active_docs(scanned_docs(t)))
 
 
 def topics_for_call(spark: SparkSession, root: str) -> DataFrame:
-    return _topics(_t(spark, root))
+    return call_topics(_t(spark, root))
 
 
 def coach_calls(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     # Phrase hits feed enrichment, scoring facts and topics: match every turn once, then read the written result.
-    hits = reuse(_hits(t))
+    hits = reuse(phrase_hits(t))
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    enriched = en.enrich_calls(clean, t.call_insights, hits, _phrase_calls(t))
+    enriched = en.enrich_calls(clean, t.call_insights, hits, phrase_calls(t))
     transcripts = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
-    active = kb.active_docs(_docs(t))
-    return co.coach_calls(enriched, t.coach_analyses, transcripts, _scoring_facts(t, hits), _topics(t, hits), active)
+    active = kb.active_docs(scanned_docs(t))
+    return co.coach_calls(enriched, t.coach_analyses, transcripts, scoring_facts(t, hits), call_topics(t, hits), active)
 
 
 def chunk_by_heading(spark: SparkSession, root: str) -> DataFrame:
-    return ch.chunk_by_heading(kb.active_docs(_docs(_t(spark, root))))
+    return ch.chunk_by_heading(kb.active_docs(scanned_docs(_t(spark, root))))
 
 
 def chunk_recursive(spark: SparkSession, root: str) -> DataFrame:
-    return ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))
+    return ch.chunk_recursive(kb.active_docs(scanned_docs(_t(spark, root))))
 
 
 def topic_model(spark: SparkSession, root: str) -> DataFrame:
@@ -530,7 +537,7 @@ def breach_rate(spark: SparkSession, root: str) -> DataFrame:
 def escalation_rate(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    return ins.escalation_rate(en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)))
+    return ins.escalation_rate(en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t)))
 
 
 def score_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -569,13 +576,13 @@ def analysis_compare(spark: SparkSession, root: str) -> DataFrame:
 def ci_signal_correlation(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    return ins.ci_signal_correlation(en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)), t.coach_analyses)
+    return ins.ci_signal_correlation(en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t)), t.coach_analyses)
 
 
 def deep_dive_triggers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    enriched = en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    enriched = en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t))
     return ins.deep_dive_triggers(t.coach_analyses, enriched, t.expert_reviews, t.component_logs)
 
 
@@ -618,7 +625,7 @@ def reanalysis_candidates(spark: SparkSession, root: str) -> DataFrame:
 def pending_with_enrichment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    return rg.pending_with_enrichment(_registry(t), en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t)))
+    return rg.pending_with_enrichment(_registry(t), en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t)))
 
 
 def analysis_via_pointer(spark: SparkSession, root: str) -> DataFrame:
@@ -660,7 +667,7 @@ def analysis_minutes_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kb_embedding_cost(spark: SparkSession, root: str) -> DataFrame:
-    return us.kb_embedding_cost(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root)))), "embed_text")
+    return us.kb_embedding_cost(ch.chunk_recursive(kb.active_docs(scanned_docs(_t(spark, root)))), "embed_text")
 
 
 def pii_mask(spark: SparkSession, root: str) -> DataFrame:
@@ -691,15 +698,15 @@ def _with_checksum(active: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def kb_stats(spark: SparkSession, root: str) -> DataFrame:
-    return cp.kb_stats(_docs(_t(spark, root)))
+    return cp.kb_stats(scanned_docs(_t(spark, root)))
 
 
 def kb_docs_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return cp.kb_docs_by_type(kb.active_docs(_docs(_t(spark, root))))
+    return cp.kb_docs_by_type(kb.active_docs(scanned_docs(_t(spark, root))))
 
 
 def doc_list(spark: SparkSession, root: str) -> DataFrame:
-    return cp.doc_list(_docs(_t(spark, root)))
+    return cp.doc_list(scanned_docs(_t(spark, root)))
 
 
 def ingest_run_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -711,7 +718,7 @@ def ingest_run_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_active_docs(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    first, latest = _scan_docs(t, 1), _docs(t)
+    first, latest = _scan_docs(t, 1), scanned_docs(t)
     corpus = _with_checksum(kb.active_docs(first), first)
     return cp.sync_active_docs(corpus, _with_checksum(kb.active_docs(latest), latest))
 
@@ -724,37 +731,37 @@ def retrieval_hits_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_retrieve(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cp.keyword_retrieve(t.retrieval_log, kb.active_docs(_docs(t)))
+    return cp.keyword_retrieve(t.retrieval_log, kb.active_docs(scanned_docs(t)))
 
 
 def hybrid_retrieve(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cp.hybrid_retrieve(t.retrieval_log, kb.active_docs(_docs(t)))
+    return cp.hybrid_retrieve(t.retrieval_log, kb.active_docs(scanned_docs(t)))
 
 
 def rerank(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    active = kb.active_docs(_docs(t))
+    active = kb.active_docs(scanned_docs(t))
     return cp.rerank(cp.hybrid_retrieve(t.retrieval_log, active, k=10), active)
 
 
 def context_for_call(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cp.context_for_call(_topics(t), kb.active_docs(_docs(t)))
+    return cp.context_for_call(call_topics(t), kb.active_docs(scanned_docs(t)))
 
 
 def policy_fallback(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    ctx = cp.context_for_call(_topics(t), kb.active_docs(_docs(t)))
-    return cp.policy_fallback(_phrase_calls(t), ctx)
+    ctx = cp.context_for_call(call_topics(t), kb.active_docs(scanned_docs(t)))
+    return cp.policy_fallback(phrase_calls(t), ctx)
 
 
 def embed_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    return cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root)))))
+    return cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(scanned_docs(_t(spark, root)))))
 
 
 def embedding_batches(spark: SparkSession, root: str) -> DataFrame:
-    return cp.embedding_batches(cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))))
+    return cp.embedding_batches(cp.embed_dedupe(ch.chunk_recursive(kb.active_docs(scanned_docs(_t(spark, root))))))
 
 
 # --- quality gates, ground truth and QA scorecards -------------------------------------
@@ -773,10 +780,10 @@ def calibration_join(spark: SparkSession, root: str) -> DataFrame:
 
 def regression_gates(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    produced = en.ci_flags(_phrase_calls(t), _hits(t))
+    produced = en.ci_flags(phrase_calls(t), phrase_hits(t))
     m = gt.gate_measurements(
         an.coach_output_check(t.coach_analyses),
-        rt.citation_check(t.coach_analyses, _docs(t)),
+        rt.citation_check(t.coach_analyses, scanned_docs(t)),
         _latest_runs(t),
         ev.flag_error_rates(produced, t.expert_reviews, en.FLAG_NAMES),
     )
@@ -789,7 +796,7 @@ def ground_truth_eval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return gt.qa_scorecard(_scoring_facts(_t(spark, root)))
+    return gt.qa_scorecard(scoring_facts(_t(spark, root)))
 
 
 # --- call enrichment views ----------------------------------------------------------------
@@ -808,12 +815,12 @@ def entity_topic_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _enriched(t: Tables) -> DataFrame:
     clean = ik.call_intake(t.call_transcripts, t.call_metadata)
-    return en.enrich_calls(clean, t.call_insights, _hits(t), _phrase_calls(t))
+    return en.enrich_calls(clean, t.call_insights, phrase_hits(t), phrase_calls(t))
 
 
 def match_drilldown(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return en.match_drilldown(_enriched(t), en.phrase_match_rollup(_hits(t)))
+    return en.match_drilldown(_enriched(t), en.phrase_match_rollup(phrase_hits(t)))
 
 
 def coach_input(spark: SparkSession, root: str) -> DataFrame:
@@ -825,11 +832,11 @@ def coach_input(spark: SparkSession, root: str) -> DataFrame:
 
 def category_topics(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    hits = _hits(t).filter(~F.col("negated")).select("conversation_id", F.lit("category").alias("source"), F.col("category").alias("key"))
+    hits = phrase_hits(t).filter(~F.col("negated")).select("conversation_id", F.lit("category").alias("source"), F.col("category").alias("key"))
     meta = ik.metadata_latest(t.call_metadata, ["file_uri", "business_line"]).select(
         "conversation_id", F.lit("business_line").alias("source"), F.col("business_line").alias("key")
     )
-    docs = _docs(t)
+    docs = scanned_docs(t)
     active = docs.join(kb.active_docs(docs).select("file_path"), "file_path", "left_semi")
     return co.topic_lookup(hits.unionByName(meta), co.topic_map(t.phrase_rules, active))
 
@@ -840,7 +847,7 @@ def trace_score_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    chunks = ch.chunk_recursive(kb.active_docs(_docs(_t(spark, root))))
+    chunks = ch.chunk_recursive(kb.active_docs(scanned_docs(_t(spark, root))))
     return hk.embed(chunks, "embed_text").select("chunk_id", "doc_id", "version", "chunk_index", "embedding")
 
 

@@ -33,7 +33,8 @@ def test_score_calls_batches_retries_and_isolates_failures(spark):
     out = {r.conversation_id: r for r in hooks.score_calls(df, model, batch_size=4, max_retries=1, backoff_s=0).collect()}
     assert len(out) == 11
     assert out["c0"].response == "PROMPT 0" and out["c0"].error is None and out["c0"].attempts == 1
-    assert out["bad"].response is None and out["bad"].attempts == 2 and "model unavailable" in out["bad"].error
+    assert out["bad"].response is None and out["bad"].attempts > 2 and "model unavailable" in out["bad"].error
+    assert all(r.response for i, r in out.items() if i != "bad")  # the rest of its batch is asked again without it
     assert out["c0"].input_tokens == len("prompt 0") // 4
 
 
