@@ -177,7 +177,7 @@ class Question:
 DEFAULT_SCORECARD = (
     Question("Q1", "Did agent give the required disclosures?", "yes_no", "Compliance", "size(missing) = 0"),
     Question("Q2", "Did agent avoid non-compliant language?", "yes_no", "Compliance", "NOT has_violation"),
-    Question("Q3", "Did agent use threatening language?", "yes_no", "Compliance", "has_violation", good_answer=False),
+    Question("Q3", "Was the customer threatened?", "yes_no", "Compliance", "has_violation", good_answer=False),
     Question("Q4", "Did agent show empathy?", "yes_no", "Customer_Experience", "NOT no_empathy"),
     Question(
         "Q5",
@@ -217,7 +217,7 @@ def _points(q: Question) -> tuple[Column, Column]:
     raise ValueError(f"unknown question kind {q.kind}")
 
 
-def qa_scorecard(facts: DataFrame, questions: tuple[Question, ...] = DEFAULT_SCORECARD, name: str = "Collections Compliance v1") -> DataFrame:
+def qa_scorecard(facts: DataFrame, questions: tuple[Question, ...] = DEFAULT_SCORECARD, name: str = "conduct and resolution") -> DataFrame:
     """Per call: the answer and points (1..5) of every question, the mean points per tag and overall."""
     answers = []
     for q in questions:

@@ -4,7 +4,7 @@ Status runs NEW -> (SANITIZED) -> INGESTED -> ENRICHED -> COACHED, or FAILED.
 ``registry_state`` derives the registry from what the pipeline has produced
 (landings, analysis-service results, coaching runs); the selection queries
 below (work queues, backlog, candidates for re-analysis) read any registry
-of the same shape, including the snapshot table that
+of the same shape, including the table that
 ``callscope.plans.publish.publish_registry`` maintains. Queues are returned
 unordered by position; each names its ordering column so a caller that wants
 a batch takes ``orderBy(...).limit(n)`` (a top-n over the whole queue, which

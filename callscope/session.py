@@ -48,7 +48,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "calls
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, snapshot tables and lineage cuts live below it.
+    Streaming checkpoints, job tables and lineage cuts live below it.
     Only a local-mode session without the setting gets a fresh folder of its
     own; on a cluster the setting is required, since a machine-local folder
     would not survive the loss of an executor.

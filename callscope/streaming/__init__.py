@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
 Each job reads a table as a stream of landed files, keeps its state in the
-checkpoint folder, and merges changed keys into a versioned table
-(``callscope.sources.snapshots``) from ``foreachBatch``, so a restart
-resumes from the checkpoint and a replayed micro-batch rewrites the same
-rows instead of adding duplicates.
+checkpoint folder, and appends the rows a micro-batch changes to its sink
+(``callscope.sources.changes``), so a restart resumes from the checkpoint and a
+micro-batch that is run again changes nothing.
 """
