@@ -1,11 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-Two 64-bit fingerprints differ in at most two bits exactly if some code lies
-within one bit of both. Each distinct fingerprint therefore enumerates, for
-either 32-bit segment, the ball of radius one around that segment with the
-other segment unchanged; fingerprints that meet in a table entry are verified
-by their whole distance. An entry can hold 65 fingerprints at most, whatever
-the size of a group of copies, so no group is ever expanded into its pairs.
+A 64-bit fingerprint is two segments of 32 bits, and a table lists the
+fingerprints of every segment value. Of two fingerprints that differ in at most
+two bits, one segment differs in at most one. So each fingerprint looks up the
+small Hamming ball around either of its segments, fetches what the table lists
+there and verifies the whole distance.
+
+Many near copies can share a segment. An entry with more than ``FULL``
+fingerprints is not fetched; those in and next to it meet by whole codes one
+bit away instead, of which none is shared by more than 65.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from callscope.llm.components import connected_components
 from callscope.session import reuse
 
 MAX_BITS = 2
+#: Fingerprints in a table entry that a lookup fetches.
+FULL = 64
 
 
 def fingerprint(text: str | None, words: int = 3) -> int:
@@ -55,18 +60,38 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(add, "doc_id long, fp long")
 
 
-def near_links(fps: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints ``fp`` at ``MAX_BITS`` or fewer differing bits.
+def segment_links(table: DataFrame) -> DataFrame:
+    """Links between fingerprints of ``table`` (``fp``, ``key``) that the lookups of all segment balls verify.
 
-    Every table entry links its members to the smallest one. Members of an
-    entry are within two bits of each other, so these links connect exactly
-    what all pairs would.
+    Where two segments differ in one bit, the lookup comes from the one without it.
     """
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i).cast("long") for i in range(32)))
+    ball = table.select("fp", "key", F.explode(flips).alias("flip")).where(F.col("key").bitwiseAND(F.col("flip")) == 0)
+    lookups = ball.select("fp", F.col("key").bitwiseOR(F.col("flip")).alias("key"))
+    pairs = lookups.join(table.select("key", F.col("fp").alias("other")), "key").where("fp <> other")
+    pairs = pairs.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= MAX_BITS)
+    return pairs.select(F.least("fp", "other").alias("a"), F.greatest("fp", "other").alias("b"))
+
+
+def code_links(fps: DataFrame) -> DataFrame:
+    """Links that connect the fingerprints ``fp`` sharing a code within one bit of each; that is, two bits apart or fewer."""
     flips = F.array(F.lit(0).cast("long"), *(F.lit((1 << i) - (1 << 64 if i == 63 else 0)) for i in range(64)))
     codes = fps.select("fp", F.explode(flips).alias("flip")).select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("code"))
     met = codes.groupBy("code").agg(F.collect_list("fp").alias("met")).where(F.size("met") > 1)
-    links = met.select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
-    return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)).distinct()
+    return met.select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a <> b")
+
+
+def near_links(fps: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct fingerprints ``fp`` at ``MAX_BITS`` or fewer differing bits."""
+    low, high = F.col("fp").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned("fp", 32)
+    table = fps.select("fp", F.explode(F.array(low, high.bitwiseOR(F.lit(1 << 32)))).alias("key"))
+    full = reuse(table.groupBy("key").count().where(F.col("count") > FULL).select("key"))
+    if full.isEmpty():
+        return segment_links(table).distinct()
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i).cast("long") for i in range(32)))
+    beside = full.select(F.explode(F.transform(flips, lambda f: F.col("key").bitwiseXOR(f))).alias("key")).distinct()
+    crowd = table.join(beside, "key", "left_semi").select("fp").distinct()
+    return segment_links(table.join(full, "key", "left_anti")).union(code_links(crowd)).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
@@ -79,6 +104,8 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """
     own = reuse(fingerprints(docs, words))
     groups = own.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    # a fingerprint has some 35 lookups, so few rows are spread over all tasks before
+    groups = reuse(groups.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp"))
     roots = connected_components(near_links(groups))
     joined = groups.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     least = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ def slow_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("full", [64, 2])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, full):
+    monkeypatch.setattr(simhash, "FULL", full)
     r = random.Random(2)
     base = [" ".join(r.choice("abcdefghijk") * r.randint(1, 3) for _ in range(80)) for _ in range(12)]
     docs = [(None, "a b"), (900, None), (901, " \n"), (902, "One"), (903, base[0])]
@@ -59,6 +62,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("full", [64, 2])
+def test_fingerprint_links_connect_all_near_pairs(spark, monkeypatch, full):
+    monkeypatch.setattr(simhash, "FULL", full)
+    r = random.Random(3)
+    prints = {0, (1 << 64) - 1}
+    for _ in range(12):
+        centre = r.getrandbits(64)
+        for _ in range(25):
+            prints.add(centre ^ sum(1 << b for b in r.sample(range(64), r.randrange(4))))
+    signed = lambda x: x - (1 << 64 if x >> 63 else 0)
+    near = {(a, b) for a in prints for b in prints if signed(a) < signed(b) and (a ^ b).bit_count() <= 2}
+    frame = lambda pairs: spark.createDataFrame([tuple(map(signed, p)) for p in pairs], "a long, b long")
+    got = simhash.near_links(spark.createDataFrame([(signed(p),) for p in prints], "fp long"))
+    assert near and {tuple(x) for x in got.collect()} <= {(signed(a), signed(b)) for a, b in near}
+    roots = lambda links: set(map(tuple, connected_components(links).collect()))
+    assert roots(got) == roots(frame(near))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
