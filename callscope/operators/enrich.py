@@ -1,20 +1,27 @@
 """Conversation enrichment: phrase hits, risk flags, disclosures, sentiment and topics.
 
 Turns come from the valid transcript of each conversation. Phrases occur
-anywhere in a turn, inside words too, so every turn is searched for every
-phrase of the dictionary; Spark broadcasts the dictionary while it is small
-and splits both sides when it is not.
+anywhere in a turn, inside words too. An automaton of the whole dictionary reads
+each turn once and names the rules to look at, so the time grows with the text
+and the hits, not with turns times phrases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from callscope.functions.phrases import rules_in
 from callscope.operators.intake import valid_transcripts
 
 TURN_COLUMNS = ["conversation_id", "turn_index", "speaker", "text"]
 
+#: Rules in one automaton; a larger dictionary is searched in several passes.
+RULES_PER_PASS = 100_000
+
 
 def transcript_turns(transcripts: DataFrame) -> DataFrame:
     """Turns of the valid transcript of every conversation (one transcript per key)."""
@@ -49,6 +56,25 @@ def _role_ok(speaker: Column, role: Column) -> Column:
     return role.isNull() | (role == speaker)
 
 
+def _passes(rules: DataFrame) -> Iterator[list[Row]]:
+    """The rules in blocks of bounded size; one empty block if there are none."""
+    block: list[Row] = []
+    for rule in rules.toLocalIterator():
+        if len(block) == RULES_PER_PASS:
+            yield block
+            block = []
+        block.append(rule)
+    yield block
+
+
+def _with_rules(turns: DataFrame, block: list[Row]) -> DataFrame:
+    """A row per turn and rule of ``block`` (as ``_rule``) that may hit it: its phrase occurs, or it is negated."""
+    entries = [(e.fold, r.rule_id, e.case_sensitive) for r in block for e in r.entries if e.fold]
+    always = [r.rule_id for r in block if any(e.negated or e.fold == "" for e in r.entries)]
+    found = rules_in([e[:2] for e in entries if e[2]], [e[:2] for e in entries if not e[2]], always)("text", "_low")
+    return turns.withColumn("_rule", F.explode(found))
+
+
 def phrase_match(turns: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (conversation, rule, turn) where the rule hits the turn.
 
@@ -68,7 +94,8 @@ def phrase_match(turns: DataFrame, rules: DataFrame) -> DataFrame:
         found = F.when(e["case_sensitive"], F.contains("text", e["fold"])).otherwise(F.contains("_low", e["fold"]))
         return _role_ok(F.col("speaker"), e["speaker_role"]) & (found != e["negated"])
 
-    hits = t.join(r, F.exists("entries", hit)).withColumn("_e", F.get(F.filter("entries", hit), F.lit(0)))
+    near = reduce(DataFrame.union, (_with_rules(t, block) for block in _passes(r)))
+    hits = near.join(r, F.col("_rule").eqNullSafe(F.col("rule_id"))).where(F.exists("entries", hit)).withColumn("_e", F.get(F.filter("entries", hit), F.lit(0)))
     return hits.select(
         "conversation_id",
         "rule_id",

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from callscope.operators import scorecards
+from callscope.operators import drivers, intake, scorecards
 from callscope.sources.tables import Tables
 
 SCORES = ["empathy_score", "compliance_score", "resolution_score", "professionalism_score", "de_escalation_score", "efficiency_score"]
@@ -84,8 +84,6 @@ def test_approx_percentiles_are_group_values_near_their_rank(spark, sf001):
 
 
 def test_topic_model_properties(spark, sf001):
-    from callscope.operators import drivers, intake
-
     t = Tables(spark, sf001)
     texts = drivers.call_text(intake.valid_transcripts(t.call_transcripts, ["file_uri", "started_at", "turns"]))
     per_call, weekly, labels = drivers.topic_model(texts, k=4, max_iter=5)
@@ -99,3 +97,10 @@ def test_topic_model_properties(spark, sf001):
         shares[r.week_start] = shares.get(r.week_start, 0.0) + r.share
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
     assert {r.topic for r in labels.collect()} == set(range(4))
+
+
+def test_topic_labels_name_a_shared_term_by_its_most_frequent_word(spark):
+    words = spark.createDataFrame([(["loan", "loan", "card"],), (["card", "card", "fee"],), ([],)], "_words array<string>")
+    topics = spark.createDataFrame([(0, [0]), (1, [0])], "topic int, termIndices array<int>")
+    # all words share the only term
+    assert {tuple(x) for x in drivers.topic_labels(words, topics, 1).collect()} == {(0, "card"), (1, "card")}
