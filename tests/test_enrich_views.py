@@ -41,6 +41,16 @@ def test_topic_lookup_exact_keys(spark):
     assert [(r.source, r.topic) for r in coaching.topic_lookup(facts, table).collect()] == [("business_line", "loan policy")]
 
 
+def test_topic_of_several_keys_comes_once_and_joined_rows_are_not_gathered(spark):
+    facts = [("c1", "category", "b"), ("c1", "category", "A"), ("c1", "category", "a "), ("c2", "category", "b"), (None, "category", "a"), ("c3", "category", None)]
+    table = [("category", "a", "shared"), ("category", "B", "shared"), ("category", "b", "own"), ("other", "a", "elsewhere")]
+    got = coaching.topic_lookup(
+        spark.createDataFrame(facts, "conversation_id string, source string, key string"), spark.createDataFrame(table, "source string, key string, topic string")
+    )
+    assert sorted(((r.conversation_id, r.topic) for r in got.collect()), key=str) == [("c1", "own"), ("c1", "shared"), ("c2", "own"), ("c2", "shared"), (None, "shared")]
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+
+
 def test_parse_transcript_round_trip_keeps_agent_and_customer(spark):
     turns = "array<struct<turn_index:bigint,speaker:string,text:string,ts_offset_sec:double>>"
     df = spark.createDataFrame(
