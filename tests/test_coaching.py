@@ -58,6 +58,11 @@ def test_topics_and_context(spark, sf001):
         assert not r.citations or sum(c in r.context for c in chunks) >= 1
 
 
+def test_prompts_are_built_before_scoring(spark, sf001):
+    plan = jobs.coach_calls(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "used_docs" not in plan  # the joins behind a prompt are no part of the scoring plan
+
+
 def test_topic_is_named_by_its_first_source(spark):
     calls = spark.createDataFrame([("a", [("about Payment extension plans",)])], "conversation_id string, turns array<struct<text:string>>")
     insights = spark.createDataFrame([("a", [("Car Loan", 0.9), ("minor", 0.1)])], "conversation_id string, entities array<struct<name:string,salience:double>>")
