@@ -63,6 +63,20 @@ def test_prompts_are_built_before_scoring(spark, sf001):
     assert "used_docs" not in plan  # the joins behind a prompt are no part of the scoring plan
 
 
+def test_result_joins_nothing_but_prompts_and_scores(spark):
+    # Made-up call and model for the test.
+    calls = spark.createDataFrame([("a", "g", "LOANS", None)], "conversation_id string, agent_id string, business_line string, ci_flags array<string>")
+    said = spark.createDataFrame([("a", [(0, "AGENT", "hello")])], "conversation_id string, turns array<struct<turn_index:bigint,speaker:string,text:string>>")
+    active = spark.createDataFrame([], "doc_id string, version string, title string, body string")
+    topics = spark.createDataFrame([], "conversation_id string, topic string")
+    ids = calls.select("conversation_id")
+    score = coaching.model_scorer(lambda prompts: ["no JSON"] * len(prompts))
+    out = coaching.coach_calls(calls, ids.limit(0), said, ids, topics, active, scorer=score)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # the joins behind the facts are written before
+    assert [r.error for r in out.collect()] == ["no usable scores"]
+
+
 def test_topic_is_named_by_its_first_source(spark):
     calls = spark.createDataFrame([("a", [("about Payment extension plans",)])], "conversation_id string, turns array<struct<text:string>>")
     insights = spark.createDataFrame([("a", [("Car Loan", 0.9), ("minor", 0.1)])], "conversation_id string, entities array<struct<name:string,salience:double>>")
