@@ -34,7 +34,7 @@ ANALYSES = "analysis_id string, conversation_id string, analyzed_at timestamp, r
 def _coach(t: Tables, hits: DataFrame, todo: DataFrame, out: str, scorer: co.Scorer, **versions: str) -> DataFrame:
     """Analyses of the enriched calls ``todo``; the policy sections behind their prompts go to the retrieval log."""
     active = kb.active_docs(jobs.scanned_docs(t))
-    topics = jobs.call_topics(t, hits).join(todo.select("conversation_id"), "conversation_id", "left_semi")
+    topics = reuse(jobs.call_topics(t, hits).join(todo.select("conversation_id"), "conversation_id", "left_semi"))
     sections = reuse(cp.retrieved_sections(topics, active))
     changes.append(cp.context_audit(sections, active), f"{out}/retrievals")
     transcripts = ik.valid_transcripts(t.call_transcripts, ["file_uri", "turns"])
